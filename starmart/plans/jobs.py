@@ -229,3 +229,38 @@ def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_hitter_songs(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_hitter_songs(_fact(spark, root))
+
+
+# ---- raw text feeds ----------------------------------------------------------------------------
+
+
+def _raw_lines_and_paths(spark: SparkSession, root: str):
+    from starmart.sources.json_feed import mapping_from_table
+    from starmart.sources.tables import JSON_LINES, LOG_JSON_PATHS, read_source
+
+    lines = read_source(spark, root, JSON_LINES).select("path", "line_no", "line")
+    return lines, mapping_from_table(read_source(spark, root, LOG_JSON_PATHS))
+
+
+def json_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log lines and song files that the quarantining loads set aside, with reasons."""
+    from starmart.sources import quarantine
+
+    lines, paths = _raw_lines_and_paths(spark, root)
+    return quarantine.rejected_lines(lines, paths)
+
+
+def good_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log lines that load cleanly, staged, with their path and line number."""
+    from starmart.sources import quarantine
+
+    lines, paths = _raw_lines_and_paths(spark, root)
+    return quarantine.good_log_lines(lines, paths)
+
+
+def good_song_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw song files that load cleanly, staged, with their path."""
+    from starmart.sources import quarantine
+
+    lines, _ = _raw_lines_and_paths(spark, root)
+    return quarantine.good_song_files(lines)
