@@ -264,3 +264,13 @@ def good_song_files(spark: SparkSession, root: str) -> DataFrame:
 
     lines, _ = _raw_lines_and_paths(spark, root)
     return quarantine.good_song_files(lines)
+
+
+# ---- recommendations ---------------------------------------------------------------------------
+
+
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unheard songs per user from an implicit-feedback factor model of play counts."""
+    from starmart.operators.recommend import song_recommendations as recommend
+
+    return recommend(reports.user_song_counts(_fact(spark, root)).select("user_id", "song_id", "plays"))
