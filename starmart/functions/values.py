@@ -38,11 +38,23 @@ def _is_blank_string(raw_type: Column, text: Column) -> Column:
     return (raw_type == F.lit("STRING")) & (F.regexp_replace(text, _BLANKS, "") == F.lit(""))
 
 
-def cast_field(variant: Column, path: str, dtype: T.DataType, name: str) -> FieldValue:
-    """Read ``path`` of a parsed record as ``dtype`` under the rules above."""
-    raw = F.try_variant_get(variant, path, "variant")
-    raw_type = F.schema_of_variant(raw)
-    text = F.try_variant_get(variant, path, "string")
+def field_type(variant: Column, path: str) -> Column:
+    """Variant type of the value at ``path`` ('STRING', 'BIGINT', 'VOID' for JSON null, ...);
+    null when the key is missing."""
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+
+
+def field_text(variant: Column, path: str) -> Column:
+    """The value at ``path`` as text (numbers in their JSON spelling)."""
+    return F.try_variant_get(variant, path, "string")
+
+
+def cast_value(raw_type: Column, text: Column, dtype: T.DataType, name: str) -> FieldValue:
+    """Type a field from its variant type and text under the rules above.
+
+    Pass ``raw_type`` and ``text`` as columns computed once per field (``field_type`` /
+    ``field_text``); they are referenced several times here.
+    """
     absent = _is_absent(raw_type, text) | _is_blank_string(raw_type, text)
 
     if isinstance(dtype, (T.IntegerType, T.LongType)):
@@ -68,6 +80,11 @@ def cast_field(variant: Column, path: str, dtype: T.DataType, name: str) -> Fiel
     return FieldValue(value=value, fault=F.when(~ok, F.lit(reason)))
 
 
+def cast_field(variant: Column, path: str, dtype: T.DataType, name: str) -> FieldValue:
+    """Read ``path`` of a parsed record as ``dtype`` (single-use form of ``cast_value``)."""
+    return cast_value(field_type(variant, path), field_text(variant, path), dtype, name)
+
+
 def first_fault(faults: list[Column]) -> Column:
     """The first non-null fault reason, or null when every field is acceptable."""
     return F.coalesce(*faults) if faults else F.lit(None).cast("string")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import cut_to_bytes, over_width
-from starmart.functions.values import cast_field, first_fault
+from starmart.functions.values import cast_value, field_text, field_type, first_fault
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 # Characters trimmed around a record before it is parsed.
@@ -83,8 +83,7 @@ def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
     """(path, text) for every file below ``prefix``; for feeds of one object per file."""
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(prefix)
+        .text(prefix, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
     )
 
@@ -109,10 +108,14 @@ def parse_record(text: Column) -> tuple[Column, Column]:
 
 
 def extract_fields(variant: Column, spec: TableSpec, paths: Sequence[str]) -> tuple[list[Column], Column]:
-    """Typed columns of ``spec`` read through ``paths``, and the first field fault."""
+    """Typed columns of ``spec`` read through ``paths``, and the first field fault.
+
+    Single-expression form; ``parse_lines`` stages the same work so that each field's
+    variant lookups run once per record.
+    """
     values, faults = [], []
     for c, p in zip(spec.columns, paths):
-        fv = cast_field(variant, p, c.dtype, c.name)
+        fv = cast_value(field_type(variant, p), field_text(variant, p), c.dtype, c.name)
         values.append(fv.value.alias(c.name))
         faults.append(fv.fault)
     return values, first_fault(faults)
@@ -133,25 +136,60 @@ def fit_widths(df: DataFrame, spec: TableSpec, truncate: bool) -> DataFrame:
     return df.select(*cols)
 
 
+def select_rows(df: DataFrame, keep: Column) -> DataFrame:
+    """Rows of ``df`` where ``keep`` is true, evaluated after ``df``'s own projections.
+
+    A plain filter on a parsed column would be pushed below the projection that parses the
+    record, with the parse copied into the filter condition once per reference; a
+    generator is a barrier the optimizer does not push through, so each record is parsed
+    once. A kept row yields one element, a dropped row none.
+    """
+    one = F.when(keep, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(one).alias("_keep")).drop("_keep")
+
+
 def _fail_on_fault(df: DataFrame, fault: str = "_fault", where: str = "_path") -> DataFrame:
     """Keep every row, but fail the job on the first row that has a fault.
 
-    The check sits in a filter, which the optimizer never prunes, so it runs whenever the
-    rows are produced, for example by the append that loads them.
+    The check is a generator over each row, which the optimizer never prunes, so it runs
+    whenever the rows are produced, for example by the append that loads them.
     """
     msg = F.concat(F.lit("malformed record in "), F.col(where), F.lit(": "), F.col(fault))
-    return df.where(F.when(F.col(fault).isNull(), F.lit(True)).otherwise(F.raise_error(msg).isNull()))
+    ok = F.when(F.col(fault).isNull(), F.lit(True)).otherwise(F.raise_error(msg).isNull())
+    return select_rows(df, ok)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a raw-text scan that yields fewer partitions than the cluster has cores.
+
+    Landing folders of a few large, unsplittable files would otherwise parse on a few
+    cores; a scan of many files is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str], text: str = "line") -> DataFrame:
-    """Parsed records with all of ``lines``' columns, ``spec``'s typed columns and ``_fault``."""
+    """Parsed records with all of ``lines``' columns, ``spec``'s typed columns and ``_fault``.
+
+    Three projections: parse each record once; look up each field's variant type and
+    text once; then type the fields and find the first fault from those columns.
+    """
     v, parse_fault = parse_record(F.col(text))
-    values, field_fault = extract_fields(F.col("_v"), spec, paths)
-    return (
-        lines.withColumn("_v", v)
-        .withColumn("_pfault", parse_fault)
-        .select(*lines.columns, *values, F.coalesce(F.col("_pfault"), field_fault).alias("_fault"))
+    keep = list(lines.columns)
+    parsed = lines.select(*keep, v.alias("_v"), parse_fault.alias("_pfault"))
+    looked_up = parsed.select(
+        *keep,
+        "_pfault",
+        *[field_type(F.col("_v"), p).alias(f"_k{i}") for i, p in enumerate(paths)],
+        *[field_text(F.col("_v"), p).alias(f"_s{i}") for i, p in enumerate(paths)],
     )
+    values, faults = [], []
+    for i, c in enumerate(spec.columns):
+        fv = cast_value(F.col(f"_k{i}"), F.col(f"_s{i}"), c.dtype, c.name)
+        values.append(fv.value.alias(c.name))
+        faults.append(fv.fault)
+    return looked_up.select(*keep, *values, F.coalesce(F.col("_pfault"), first_fault(faults)).alias("_fault"))
 
 
 def load_json_mapped(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
-from starmart.sources.json_feed import auto_paths, check_mapping, fit_widths, is_blank, parse_lines
+from starmart.sources.json_feed import auto_paths, check_mapping, fit_widths, parse_lines, select_rows, spread
 
 LOG_FOLDER = "log_data"
 SONG_FOLDER = "song_data"
@@ -30,7 +30,7 @@ def parsed_log_lines(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Non-blank log lines parsed through the path mapping, with ``_fault`` per line."""
     paths = check_mapping(paths, STAGING_EVENTS)
     log = lines.where(_under(LOG_FOLDER)).where(F.trim(F.col("line"), F.lit(LINE_BLANKS)) != F.lit(""))
-    return parse_lines(log.select("path", "line_no", "line"), STAGING_EVENTS, paths)
+    return parse_lines(spread(log.select("path", "line_no", "line")), STAGING_EVENTS, paths)
 
 
 def song_files(lines: DataFrame) -> DataFrame:
@@ -53,26 +53,26 @@ def parsed_song_files(lines: DataFrame) -> DataFrame:
 
 def good_log_lines(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """(path, line_no, staged event columns) of every good log line."""
-    parsed = parsed_log_lines(lines, paths).where(F.col("_fault").isNull())
+    parsed = select_rows(parsed_log_lines(lines, paths), F.col("_fault").isNull())
     return fit_widths(parsed.select("path", "line_no", *STAGING_EVENTS.names), STAGING_EVENTS, truncate=True)
 
 
 def good_song_files(lines: DataFrame) -> DataFrame:
     """(path, staged song columns) of every good song file."""
-    parsed = parsed_song_files(lines).where(F.col("_fault").isNull())
+    parsed = select_rows(parsed_song_files(lines), F.col("_fault").isNull())
     return fit_widths(parsed.select("path", *STAGING_SONGS.names), STAGING_SONGS, truncate=True)
 
 
 def rejected_log_lines(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """(path, line_no, reason) of every bad non-blank log line."""
-    return parsed_log_lines(lines, paths).where(F.col("_fault").isNotNull()).select(
+    return select_rows(parsed_log_lines(lines, paths), F.col("_fault").isNotNull()).select(
         "path", "line_no", F.col("_fault").alias("reason")
     )
 
 
 def rejected_song_files(lines: DataFrame) -> DataFrame:
     """(path, null line_no, reason) of every bad song file."""
-    return parsed_song_files(lines).where(F.col("_fault").isNotNull()).select(
+    return select_rows(parsed_song_files(lines), F.col("_fault").isNotNull()).select(
         "path", F.lit(None).cast("int").alias("line_no"), F.col("_fault").alias("reason")
     )
 
