@@ -274,3 +274,9 @@ def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators.recommend import song_recommendations as recommend
 
     return recommend(reports.user_song_counts(_fact(spark, root)).select("user_id", "song_id", "plays"))
+
+
+def hourly_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Song plays and distinct listeners per hour of event time (the batch form of the
+    hourly counts that the streaming job keeps current)."""
+    return reports.hourly_plays(staged_events(spark, root))

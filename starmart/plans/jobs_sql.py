@@ -287,3 +287,8 @@ SELECT source_table, column_name, value, CAST(strlen(value) AS INT) AS byte_leng
 FROM ({_rejects('play_log', EVENT_WIDTHS)} UNION ALL {_rejects('song_catalog', SONG_WIDTHS)})
 GROUP BY source_table, column_name, value
 """
+HOURLY_PLAYS_SQL = _q("""
+SELECT date_trunc('hour', make_timestamp((ts // 1000) * 1000000)) AS window_start, count(*) AS plays,
+       count(DISTINCT userId) AS listeners
+FROM se WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
+""")
