@@ -35,9 +35,13 @@ def event_date(ts_ms: Column | str) -> Column:
     return F.to_date(start_time(ts_ms))
 
 
-def hour_window(t: Column | str) -> Column:
-    """A timestamp cut down to its whole hour."""
-    return F.date_trunc("hour", _col(t)).cast("timestamp_ntz")
+def hour_window(ts_ms: Column | str) -> Column:
+    """Start of the hour of an epoch-millisecond time, as a timestamp without time zone.
+
+    Computed on epoch seconds, so no time zone (and no daylight-saving gap) is involved.
+    """
+    sec = epoch_ms_to_seconds(ts_ms)
+    return F.timestamp_add("SECOND", sec - F.pmod(sec, F.lit(3600)), _epoch_ntz())
 
 
 def calendar_parts(t: Column | str) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.timeparts import calendar_parts, start_time
+from starmart.functions.timeparts import calendar_parts, hour_window, start_time
 
 NEXT_SONG = "NextSong"
 
@@ -244,7 +244,7 @@ def hourly_plays(events: DataFrame) -> DataFrame:
     """Per hour of event time: song plays and distinct listeners."""
     plays = events.where((F.col("page") == F.lit(NEXT_SONG)) & F.col("ts").isNotNull())
     return (
-        plays.select(F.date_trunc("hour", start_time("ts")).cast("timestamp_ntz").alias("window_start"), F.col("userId").alias("user_id"))
+        plays.select(hour_window("ts").alias("window_start"), F.col("userId").alias("user_id"))
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )

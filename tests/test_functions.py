@@ -47,3 +47,17 @@ def test_start_time_and_parts_ignore_session_zone(spark):
             assert got == want, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hour_window_ignores_session_zone(spark):
+    from starmart.functions.timeparts import hour_window
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(1731000000123,), (1741500000000,), (-1,)], "ts bigint")
+            got = [r[0] for r in df.select(hour_window("ts")).collect()]
+            assert got == [dt.datetime(2024, 11, 7, 17, 0), dt.datetime(2025, 3, 9, 6, 0), dt.datetime(1969, 12, 31, 23, 0)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
