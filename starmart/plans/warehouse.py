@@ -99,14 +99,17 @@ class Warehouse:
     def append(self, table: str, df: DataFrame, load_id: str) -> None:
         """Append ``df`` (columns by name, in any order) to ``table`` as load ``load_id``.
 
-        Rows are hash-partitioned on the bucket key with the same function the table's
-        buckets use, so each write task fills exactly one bucket and writes one file.
+        Rows are rebalanced on the bucket key into as many partitions as the table has
+        buckets, with the hash the buckets use, so a write task normally fills one bucket
+        and writes one file. Adaptive execution splits the partition of a hot key (an
+        artist with a large share of all plays) over several tasks, each adding a file to
+        that bucket, so no single task writes a skewed bucket alone.
         """
         spec = self.spec(table)
         self.create_table(table)
         out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns], F.lit(load_id).alias(LOAD_COLUMN))
         if spec.bucket_by:
-            out = out.repartition(self.buckets, spec.bucket_by)
+            out = out.hint("rebalance", self.buckets, spec.bucket_by)
         out.write.insertInto(self.name(table))
 
     def drop_load(self, table: str, load_id: str) -> None:
