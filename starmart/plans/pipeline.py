@@ -24,6 +24,7 @@ from starmart.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TAB
 from starmart.sources.json_feed import load_json_auto, load_json_mapped
 
 STAGING_NAMES = [STAGING_EVENTS.name, STAGING_SONGS.name]
+ID_COLUMN = "songplay_id"
 STAR_NAMES = [s.name for s in STAR_TABLES]
 ALL_NAMES = [s.name for s in ALL_TABLES]
 
@@ -59,9 +60,12 @@ class Run:
     def step(self, table: str, build: Callable[[], DataFrame]) -> int:
         """Write one table's load unless this run already committed it; return its rows."""
         if table not in self.done:
-            self.wh.drop_load(table, self.run_id)  # rows of an interrupted attempt
+            self.wh.drop_unrecorded_loads(table)  # rows of interrupted attempts, this run's or others'
             self.wh.append(table, build(), self.run_id)
-            self.wh.record_commit(self.run_id, table, self.run_id)
+            max_id = None
+            if ID_COLUMN in self.wh.spec(table).names:
+                max_id = self.wh.load_max(table, self.run_id, ID_COLUMN)
+            self.wh.record_commit(self.run_id, table, self.run_id, max_id)
             self.done.add(table)
             if self.on_commit:
                 self.on_commit(table)
@@ -102,7 +106,7 @@ def build_star(
     sg = songs if songs is not None else wh.scan(STAGING_SONGS.name)
 
     def fact() -> DataFrame:
-        stored_max = wh.max_value("fact_songplay", "songplay_id")
+        stored_max = wh.stored_max_id("fact_songplay", ID_COLUMN)
         first = 0 if stored_max is None else int(stored_max) + 1
         return star.fact_songplay(ev, sg, plays_only=plays_only, first_id=first)
 

@@ -117,6 +117,30 @@ class Warehouse:
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{LOAD_COLUMN}` = '{load_id}')")
 
+    def loads(self, table: str) -> list[str]:
+        """The load ids stored in ``table`` (one catalog partition each)."""
+        if not self.exists(table):
+            return []
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        prefix = f"{LOAD_COLUMN}="
+        return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
+
+    def drop_unrecorded_loads(self, table: str) -> list[str]:
+        """Remove loads of ``table`` that the ledger does not record as committed.
+
+        Every load goes through the ledger, so such a load is one whose writer stopped
+        before committing; its rows must not count as stored.
+        """
+        self._create_ledger()
+        recorded = {
+            r[0]
+            for r in self.spark.table(self.name(LEDGER)).where(F.col("table_name") == table).select(LOAD_COLUMN).distinct().collect()
+        }
+        stale = [load for load in self.loads(table) if load not in recorded]
+        for load in stale:
+            self.drop_load(table, load)
+        return stale
+
     # ---- reads ----
 
     def scan(self, table: str, alias: str | None = None) -> DataFrame:
@@ -147,20 +171,45 @@ class Warehouse:
                 T.StructField("table_name", T.StringType()),
                 T.StructField(LOAD_COLUMN, T.StringType()),
                 T.StructField("committed_at", T.TimestampNTZType()),
+                T.StructField("max_id", T.LongType()),
             ]
         )
 
     def _create_ledger(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(LEDGER)} "
-            f"(run_id STRING, table_name STRING, {LOAD_COLUMN} STRING, committed_at TIMESTAMP_NTZ) USING parquet"
+            f"(run_id STRING, table_name STRING, {LOAD_COLUMN} STRING, committed_at TIMESTAMP_NTZ, max_id BIGINT) USING parquet"
         )
 
-    def record_commit(self, run_id: str, table: str, load_id: str) -> None:
+    def record_commit(self, run_id: str, table: str, load_id: str, max_id: int | None = None) -> None:
+        """Record a committed load, with the largest generated id it holds, if any."""
         self._create_ledger()
-        row = [(run_id, table, load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        row = [(run_id, table, load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), max_id)]
         self.spark.createDataFrame(row, self._ledger_schema()).write.insertInto(self.name(LEDGER))
 
+    def load_max(self, table: str, load_id: str, column: str):
+        """Largest value of ``column`` in one load (reads only that load's partition)."""
+        return (
+            self.spark.table(self.name(table)).where(F.col(LOAD_COLUMN) == load_id).agg(F.max(column)).collect()[0][0]
+        )
+
+    def stored_max_id(self, table: str, column: str):
+        """Largest generated id stored in ``table``, from the ledger of committed loads.
+
+        The ledger holds one row per load, so this does not scan the table. Rows written
+        outside recorded loads (none, when all writes go through the pipeline) would be
+        missed; ``max_value`` scans the column when that must be ruled out.
+        """
+        if not self.exists(table):
+            return None
+        self._create_ledger()
+        return (
+            self.spark.table(self.name(LEDGER))
+            .where(F.col("table_name") == table)
+            .agg(F.max("max_id"))
+            .collect()[0][0]
+        )
+
     def committed(self, run_id: str) -> set[str]:
         """Tables whose load in run ``run_id`` was committed."""
         self._create_ledger()

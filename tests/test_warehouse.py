@@ -52,3 +52,15 @@ def test_ledger_remembers_commits(wh):
     wh.record_commit("r1", "dim_users", "r1")
     assert wh.committed("r1") == {"dim_users"}
     assert wh.committed("r2") == set()
+
+
+def test_unrecorded_loads_are_dropped_and_ids_come_from_the_ledger(wh, staged):
+    events, songs = staged
+    facts = star.fact_songplay(events, songs)
+    wh.append("fact_songplay", facts, "A")
+    wh.record_commit("r1", "fact_songplay", "A", wh.load_max("fact_songplay", "A", "songplay_id"))
+    wh.append("fact_songplay", facts, "B")  # a load whose writer stopped before committing
+    assert sorted(wh.loads("fact_songplay")) == ["A", "B"]
+    assert wh.drop_unrecorded_loads("fact_songplay") == ["B"]
+    assert wh.loads("fact_songplay") == ["A"]
+    assert wh.stored_max_id("fact_songplay", "songplay_id") == wh.max_value("fact_songplay", "songplay_id")
