@@ -45,11 +45,12 @@ def maintain_facts(spark: SparkSession, prefix: str, paths: Sequence[str], songs
     return _start(events, checkpoint, lambda df, _: sinks.append_new_facts(df, songs, path), trigger_once)
 
 
-def maintain_hourly_plays(spark: SparkSession, prefix: str, paths: Sequence[str], partials_path: str, checkpoint: str,
-                          files_per_batch: int = 8, trigger_once: bool = True) -> StreamingQuery:
-    """Keep hourly play partials current; ``sinks.hourly_from_partials`` reads the counts."""
+def maintain_hourly_plays(spark: SparkSession, prefix: str, paths: Sequence[str], partials_path: str, table_path: str,
+                          checkpoint: str, files_per_batch: int = 8, trigger_once: bool = True) -> StreamingQuery:
+    """Keep the stored hourly play counts at ``table_path`` current as records arrive,
+    late ones included."""
     events = staged_event_stream(spark, prefix, paths, files_per_batch)
-    return _start(events, checkpoint, lambda df, bid: sinks.write_hourly_partials(df, bid, partials_path), trigger_once)
+    return _start(events, checkpoint, lambda df, bid: sinks.update_hourly(df, bid, partials_path, table_path), trigger_once)
 
 
 def maintain_latest_levels(spark: SparkSession, prefix: str, paths: Sequence[str], table_path: str, checkpoint: str,
