@@ -253,3 +253,21 @@ def hourly_plays(events: DataFrame) -> DataFrame:
 def with_calendar_parts(df: DataFrame, col: str = "start_time") -> DataFrame:
     parts = calendar_parts(col)
     return df.select("*", *[v.alias(k) for k, v in parts.items()])
+
+
+# Client agent strings read 'App/version (platform; device) ...', sometimes quoted.
+AGENT_APP_PATTERN = r'^"?([^/" ]+)/'
+AGENT_PLATFORM_PATTERN = r"\(([^;)]+)"
+
+
+def plays_by_user_agent(fact: DataFrame) -> DataFrame:
+    """Plays and listeners per client app and platform, parsed from the stored agent.
+
+    app is the agent's first token before '/', platform the first field inside its
+    parentheses; either is null when the agent is null or does not have that shape.
+    """
+    app = F.nullif(F.regexp_extract("user_agent", AGENT_APP_PATTERN, 1), F.lit(""))
+    platform = F.nullif(F.regexp_extract("user_agent", AGENT_PLATFORM_PATTERN, 1), F.lit(""))
+    return plays_and_listeners(fact.select(app.alias("app"), platform.alias("platform"), "user_id"), ["app", "platform"]).select(
+        "app", "platform", "plays", "listeners"
+    )

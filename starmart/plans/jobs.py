@@ -139,6 +139,11 @@ def plays_by_location(spark: SparkSession, root: str) -> DataFrame:
     return reports.plays_by_location(_fact(spark, root))
 
 
+def plays_by_user_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Song plays and listeners per client app and platform."""
+    return reports.plays_by_user_agent(_fact(spark, root))
+
+
 def user_play_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.user_play_summary(_fact(spark, root))
 

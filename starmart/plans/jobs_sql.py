@@ -292,3 +292,9 @@ SELECT date_trunc('hour', make_timestamp((ts // 1000) * 1000000)) AS window_star
        count(DISTINCT userId) AS listeners
 FROM se WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
 """)
+PLAYS_BY_USER_AGENT_SQL = _q("""
+SELECT nullif(regexp_extract(user_agent, '^"?([^/" ]+)/', 1), '') AS app,
+       nullif(regexp_extract(user_agent, '\\(([^;)]+)', 1), '') AS platform,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM fact GROUP BY 1, 2
+""")
