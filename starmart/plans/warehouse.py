@@ -143,9 +143,22 @@ class Warehouse:
 
     # ---- reads ----
 
-    def scan(self, table: str, alias: str | None = None) -> DataFrame:
-        """The table's rows with the spec's columns; identifiers ignore case."""
-        df = self.spark.table(self.name(table)).select(*self.spec(table).names)
+    def table_path(self, table: str) -> str:
+        return f"{self.location}/{self.database}.db/{table}"
+
+    def scan(self, table: str, alias: str | None = None, bucketed: bool = True) -> DataFrame:
+        """The table's rows with the spec's columns; identifiers ignore case.
+
+        A bucketed scan lets joins on the bucket key skip the shuffle, but reads each
+        bucket in one task. When one key holds a large share of the rows (a hot artist),
+        pass ``bucketed=False``: the same files are read as a plain Parquet dataset, the
+        join shuffles, and adaptive execution can split the hot key over many tasks.
+        """
+        if bucketed:
+            df = self.spark.table(self.name(table))
+        else:
+            df = self.spark.read.parquet(self.table_path(table))
+        df = df.select(*self.spec(table).names)
         return df.alias(alias) if alias else df
 
     def preview(self, table: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:

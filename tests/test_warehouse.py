@@ -64,3 +64,14 @@ def test_unrecorded_loads_are_dropped_and_ids_come_from_the_ledger(wh, staged):
     assert wh.drop_unrecorded_loads("fact_songplay") == ["B"]
     assert wh.loads("fact_songplay") == ["A"]
     assert wh.stored_max_id("fact_songplay", "songplay_id") == wh.max_value("fact_songplay", "songplay_id")
+
+
+def test_unbucketed_scan_reads_the_same_rows(wh, staged):
+    events, songs = staged
+    wh.append("fact_songplay", star.fact_songplay(events, songs), "L1")
+    wh.append("dim_artists", keys.unique_by_key(star.dim_artists(songs), "artist_id"), "L1")
+    a = wh.scan("fact_songplay").collect()
+    b = wh.scan("fact_songplay", bucketed=False).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    joined = joins.fact_with_artists(wh.scan("fact_songplay", bucketed=False), wh.scan("dim_artists", bucketed=False))
+    assert joined.count() == joins.fact_with_artists(wh.scan("fact_songplay"), wh.scan("dim_artists")).count()
