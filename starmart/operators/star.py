@@ -29,20 +29,29 @@ def song_match_keys(songs: DataFrame) -> DataFrame:
     )
 
 
+# Share of all plays above which a song's plays are split over several join tasks, and
+# into how many.
+HOT_SONG_SHARE = 0.01
+HOT_SONG_BUCKETS = 32
+
+
 def match_events_to_songs(events: DataFrame, songs: DataFrame, event_cols: list) -> DataFrame:
     """Inner equi-join of events to songs on song = title and artist = artist_name.
 
     Comparison is exact (binary: case and blanks count) on the values as staged, that is,
     after the cut to width. Null keys never match. The join is many-to-many: an event pairs
-    with every catalog row of its title and artist. A hot song key is split by adaptive
-    execution's skew-join handling; a small catalog is broadcast by adaptive execution
-    once its real size is known.
+    with every catalog row of its title and artist. A song holding more than
+    ``HOT_SONG_SHARE`` of all plays is salted over ``HOT_SONG_BUCKETS`` tasks
+    (``operators.skew``), so no task joins a hot song's plays alone; a small catalog is
+    still broadcast by adaptive execution once its real size is known.
     """
+    from starmart.operators.skew import salted_join
+
     ev = events.where(F.col("song").isNotNull() & F.col("artist").isNotNull()).select(
         *event_cols, "song", "artist"
     )
     sg = song_match_keys(songs)
-    return ev.join(sg, (ev["song"] == sg["title"]) & (ev["artist"] == sg["artist_name"]), "inner")
+    return salted_join(ev, sg, ["song", "artist"], ["title", "artist_name"], "inner", HOT_SONG_SHARE, HOT_SONG_BUCKETS)
 
 
 def fact_rows(events: DataFrame, songs: DataFrame, plays_only: bool = False) -> DataFrame:
