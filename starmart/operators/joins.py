@@ -19,7 +19,23 @@ FACT_COLUMNS = FACT_SONGPLAY.names
 TIME_PARTS = DIM_TIME.names[1:]
 
 
-def fact_with_artists(fact: DataFrame, artists_unique: DataFrame) -> DataFrame:
+def _join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot_share: float | None) -> DataFrame:
+    """fact joined to a one-row-per-key dimension on ``keys`` (columns named alike).
+
+    With ``hot_share`` set, key values holding more than that share of the facts are
+    salted over several tasks (``operators.skew``); otherwise the join is left to Spark,
+    which broadcasts a small dimension and splits skewed partitions adaptively.
+    """
+    if hot_share is None:
+        return fact.join(dim, keys, how)
+    from starmart.operators.skew import salted_join
+
+    renamed = dim.select(*[F.col(c).alias(f"_d_{c}") if c in keys else F.col(c) for c in dim.columns])
+    joined = salted_join(fact, renamed, keys, [f"_d_{k}" for k in keys], how, share=hot_share)
+    return joined.drop(*[f"_d_{k}" for k in keys])
+
+
+def fact_with_artists(fact: DataFrame, artists_unique: DataFrame, hot_share: float | None = None) -> DataFrame:
     a = artists_unique.select(
         "artist_id",
         F.col("name").alias("artist_name"),
@@ -27,17 +43,17 @@ def fact_with_artists(fact: DataFrame, artists_unique: DataFrame) -> DataFrame:
         "lattitude",
         "longitude",
     )
-    return fact.join(a, "artist_id", "inner").select(*FACT_COLUMNS, "artist_name", "artist_location", "lattitude", "longitude")
+    return _join(fact, a, ["artist_id"], "inner", hot_share).select(*FACT_COLUMNS, "artist_name", "artist_location", "lattitude", "longitude")
 
 
-def fact_with_songs(fact: DataFrame, songs_unique: DataFrame) -> DataFrame:
+def fact_with_songs(fact: DataFrame, songs_unique: DataFrame, hot_share: float | None = None) -> DataFrame:
     s = songs_unique.select("song_id", "artist_id", "title", "year", "duration")
-    return fact.join(s, ["song_id", "artist_id"], "inner").select(*FACT_COLUMNS, "title", "year", "duration")
+    return _join(fact, s, ["song_id", "artist_id"], "inner", hot_share).select(*FACT_COLUMNS, "title", "year", "duration")
 
 
-def fact_with_users(fact: DataFrame, users_latest: DataFrame) -> DataFrame:
+def fact_with_users(fact: DataFrame, users_latest: DataFrame, hot_share: float | None = None) -> DataFrame:
     u = users_latest.select("user_id", "first_name", "last_name", "gender")
-    return fact.join(u, "user_id", "inner").select(*FACT_COLUMNS, "first_name", "last_name", "gender")
+    return _join(fact, u, ["user_id"], "inner", hot_share).select(*FACT_COLUMNS, "first_name", "last_name", "gender")
 
 
 def fact_with_time(fact: DataFrame, time_dim: DataFrame | None = None) -> DataFrame:
@@ -61,6 +77,7 @@ def star_join_wide(
     songs_unique: DataFrame,
     artists_unique: DataFrame,
     time_dim: DataFrame | None = None,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Every fact exactly once with user, song, artist and calendar attributes.
 
@@ -76,7 +93,9 @@ def star_join_wide(
         "lattitude",
         "longitude",
     )
-    out = fact.join(a, "artist_id", "left").join(s, ["song_id", "artist_id"], "left").join(u, "user_id", "left")
+    out = _join(fact, a, ["artist_id"], "left", hot_share)
+    out = _join(out, s, ["song_id", "artist_id"], "left", hot_share)
+    out = _join(out, u, ["user_id"], "left", hot_share)
     if time_dim is not None:
         out = out.join(time_dim, "start_time", "left")
         time_cols = [F.col(p) for p in TIME_PARTS]

@@ -7,6 +7,7 @@ title 'X49é…' is cut inside the 'é' at 50 bytes.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators import keys, star
 from starmart.operators.staging import stage_events, stage_songs
@@ -93,3 +94,22 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted(map(tuple, salted_join(big, small, ["k"], ["key"], how, share=0.2, buckets=8).collect()), key=repr)
         want = sorted(map(tuple, big.join(small, big["k"] == small["key"], how).collect()), key=repr)
         assert got == want
+
+
+def test_salted_star_joins_equal_plain_ones(spark):
+    from starmart.operators import joins
+    from starmart.plans import jobs
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    fact = jobs.fact_songplay(spark, d).withColumn("songplay_id", F.lit(0).cast("long"))
+    users, songs, artists = jobs.dim_users_latest(spark, d), jobs.dim_songs_unique(spark, d), jobs.dim_artists_unique(spark, d)
+    for build in (
+        lambda h: joins.fact_with_artists(fact, artists, hot_share=h),
+        lambda h: joins.fact_with_songs(fact, songs, hot_share=h),
+        lambda h: joins.fact_with_users(fact, users, hot_share=h),
+        lambda h: joins.star_join_wide(fact, users, songs, artists, hot_share=h),
+    ):
+        plain = sorted(map(tuple, build(None).collect()), key=repr)
+        salted = sorted(map(tuple, build(0.05).collect()), key=repr)
+        assert salted == plain
