@@ -80,11 +80,6 @@ def cast_value(raw_type: Column, text: Column, dtype: T.DataType, name: str) ->
     return FieldValue(value=value, fault=F.when(~ok, F.lit(reason)))
 
 
-def cast_field(variant: Column, path: str, dtype: T.DataType, name: str) -> FieldValue:
-    """Read ``path`` of a parsed record as ``dtype`` (single-use form of ``cast_value``)."""
-    return cast_value(field_type(variant, path), field_text(variant, path), dtype, name)
-
-
 def first_fault(faults: list[Column]) -> Column:
     """The first non-null fault reason, or null when every field is acceptable."""
     return F.coalesce(*faults) if faults else F.lit(None).cast("string")

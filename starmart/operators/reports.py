@@ -250,11 +250,6 @@ def hourly_plays(events: DataFrame) -> DataFrame:
     )
 
 
-def with_calendar_parts(df: DataFrame, col: str = "start_time") -> DataFrame:
-    parts = calendar_parts(col)
-    return df.select("*", *[v.alias(k) for k, v in parts.items()])
-
-
 # Client agent strings read 'App/version (platform; device) ...', sometimes quoted.
 AGENT_APP_PATTERN = r'^"?([^/" ]+)/'
 AGENT_PLATFORM_PATTERN = r"\(([^;)]+)"

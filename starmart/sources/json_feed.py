@@ -107,20 +107,6 @@ def parse_record(text: Column) -> tuple[Column, Column]:
     return v, F.when(~ok, F.lit("not exactly one JSON object"))
 
 
-def extract_fields(variant: Column, spec: TableSpec, paths: Sequence[str]) -> tuple[list[Column], Column]:
-    """Typed columns of ``spec`` read through ``paths``, and the first field fault.
-
-    Single-expression form; ``parse_lines`` stages the same work so that each field's
-    variant lookups run once per record.
-    """
-    values, faults = [], []
-    for c, p in zip(spec.columns, paths):
-        fv = cast_value(field_type(variant, p), field_text(variant, p), c.dtype, c.name)
-        values.append(fv.value.alias(c.name))
-        faults.append(fv.fault)
-    return values, first_fault(faults)
-
-
 def fit_widths(df: DataFrame, spec: TableSpec, truncate: bool) -> DataFrame:
     """Cut text to declared widths, or fail on the first over-wide value (strict load)."""
     cols = []
