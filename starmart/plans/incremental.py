@@ -53,13 +53,20 @@ def read_users_latest(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select("user_id", *USER_ATTRS)
 
 
-def append_dated_events(events: DataFrame, store_path: str) -> DataFrame:
-    """Append staged events to a store partitioned by event date; return the touched dates."""
+def append_dated_events(events: DataFrame, store_path: str) -> list:
+    """Append staged events to a store partitioned by event date; return the touched dates.
+
+    The step's rows are kept in memory between the write and the date list, so the step's
+    input is read once.
+    """
     dated = events.where(F.col("ts").isNotNull() & F.col("userId").isNotNull()).select(
         F.to_date(start_time("ts")).alias("date"), "userId", "level", "ts"
-    )
-    dated.write.mode("append").partitionBy("date").parquet(store_path)
-    return dated.select("date").distinct()
+    ).persist()
+    try:
+        dated.write.mode("append").partitionBy("date").parquet(store_path)
+        return [r[0] for r in dated.select("date").distinct().collect()]
+    finally:
+        dated.unpersist()
 
 
 def refresh_daily_active(spark: SparkSession, new_events: DataFrame, store_path: str, table_path: str) -> None:
@@ -68,7 +75,7 @@ def refresh_daily_active(spark: SparkSession, new_events: DataFrame, store_path:
     Late records reach back to earlier dates; those dates are recomputed in full from the
     store, and all other dates stay as they are.
     """
-    touched = [r[0] for r in append_dated_events(new_events, store_path).collect()]
+    touched = append_dated_events(new_events, store_path)
     if not touched:
         return
     store = spark.read.parquet(store_path).where(F.col("date").isin(touched))
