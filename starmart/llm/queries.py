@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, mixing
+from starmart.llm import bpe, exact_dedup, mixing
 from starmart.sources.tables import read_source
 
 
@@ -16,3 +17,14 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix to the default source weights takes."""
     return mixing.document_shares(read_source(spark, root, "documents"))
+
+
+def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    encoded = bpe.encode_documents(read_source(spark, root, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
