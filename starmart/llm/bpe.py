@@ -12,10 +12,12 @@ three sequences at the common tokens gives the encoding of the whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -23,7 +25,7 @@ from tokenizers import Tokenizer
 LEAF_CHARS = 4096  # stretches without a space are halved down to this length
 WINDOW_CHARS = 32  # half the first window around a join
 BATCH_CHARS = 4_000_000  # texts are worked on in runs of about this length, which bounds memory
-CACHED_WORDS = 400_000  # a worker forgets its words once it has seen so many
+CACHED_WORDS = 600_000  # with more, a worker forgets those that its last run of texts did not have
 
 Tokens = list[tuple[int, int, int]]  # id, start and end in characters of the text
 
@@ -90,21 +92,23 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.long = LongTextEncoder(self.tokenizer)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers: small, and quick to join
+        self.recent: set[str] = set()
 
-    def encode(self, texts: Iterable[str]) -> list[list[int]]:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            self.words = {w: self.words[w] for w in self.recent}
         split = [[w for w in text.replace("\n", " ").split(" ") if w] for text in texts]
-        new = [w for w in set(chain.from_iterable(split)) if w not in self.words]
+        self.recent = set(chain.from_iterable(split))
+        new = [w for w in self.recent if w not in self.words]
         short = [w for w in new if len(w) <= LEAF_CHARS]
         encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        self.words.update(zip(short, (x.ids for x in encoded)))
-        self.words.update((w, self.long.encode(w)) for w in new if len(w) > LEAF_CHARS)
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+        self.words.update(zip(short, (array("i", x.ids).tobytes() for x in encoded)))
+        self.words.update((w, array("i", self.long.encode(w)).tobytes()) for w in new if len(w) > LEAF_CHARS)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
 @lru_cache(maxsize=1)

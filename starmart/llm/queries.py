@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, mixing
+from starmart.llm import bpe, exact_dedup, main_text, mixing, toxicity
 from starmart.sources.tables import read_source
 
 
@@ -28,3 +28,13 @@ def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.main_texts(read_source(spark, root, "pages"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from part of the labels."""
+    return toxicity.toxicity_scores(read_source(spark, root, "documents"), read_source(spark, root, "labels"))
