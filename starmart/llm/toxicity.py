@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_DOCS = 12_000  # labelled documents to learn from, half of them toxic at most
-MAX_CLEAN_WORDS = 150_000
+MAX_CLEAN_WORDS = 100_000
 MAX_INSULTS = 1_500
 LANDMARKS = 256
 
@@ -34,7 +34,7 @@ WIDTH = 24  # longer words are scored in overlapping stretches
 GAP = 0.6  # weight of each character skipped
 # Places of the characters of a sequence after its first one.
 SEQUENCES = [(1, 2), (1, 3), (2, 3), (2, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (1, 2, 3, 4), (1, 2, 3, 5), (1, 3, 4, 5)]
-TABLE_BITS = 17
+TABLE_BITS = 16
 CACHED_WORDS = 1_000_000
 
 _DROPPED = (string.punctuation + "\0").encode()
@@ -92,7 +92,8 @@ def _landmark_table(landmarks: list[bytes]) -> np.ndarray:
     for code, weight in _sequences(landmarks):
         np.add.at(table, (code, np.broadcast_to(column, code.shape)), weight)
         norm += (weight * weight).sum(1)
-    return table / np.sqrt(np.maximum(norm, 1e-6))
+    table /= np.sqrt(np.maximum(norm, 1e-6))
+    return table
 
 
 def _separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
@@ -118,7 +119,8 @@ class ToxicityModel:
     centre: float = 0.0
 
     def word_values(self, words: list[bytes]) -> np.ndarray:
-        return kernel_sums(words, self.table) + self.offset
+        parts = [kernel_sums(words[i : i + 10_000], self.table) for i in range(0, len(words), 10_000)]
+        return np.concatenate(parts or [np.zeros(0, np.float32)]) + self.offset
 
     def score(self, value: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (value - self.centre), -30, 30)))
@@ -148,7 +150,7 @@ def train_words(insults: list[bytes], clean: list[bytes], seen: np.ndarray, seed
         values, vectors = np.linalg.eigh(kernel_sums(landmarks, table).astype(float))
         root = vectors / np.sqrt(np.maximum(values, 1e-3))
         examples = bad + good + hard
-        x = np.hstack([kernel_sums(examples, table) @ root, np.ones((len(examples), 1))])
+        x = np.hstack([kernel_sums(examples, table) @ root.astype(np.float32), np.ones((len(examples), 1), np.float32)])
         y = np.where(np.arange(len(examples)) < len(bad), 1.0, -1.0)
         weight = np.array([1.0] * len(bad) + [importance[e] for e in examples[len(bad) :]])
         for side in (y > 0, y < 0):
@@ -175,9 +177,7 @@ class TextScorer:
             self.known.clear()
         words = [words_of(t) for t in texts]
         new = list({w for ws in words for w in ws if w not in self.known})
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            self.known.update(zip(part, self.model.word_values([w[:WIDTH] for w in part]).tolist()))
+        self.known.update(zip(new, self.model.word_values([w[:WIDTH] for w in new]).tolist()))
         for w in new:
             if len(w) > WIDTH:
                 self.known[w] = float(self.model.word_values(_stretches(w)).max())
@@ -211,19 +211,19 @@ def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _telling_words(pairs: Iterable[tuple[int, int, bytes]], toxic_share: float) -> list[bytes]:
+def _telling_words(pairs: Iterable[tuple[int, bytes, bytes]], toxic_share: float) -> list[bytes]:
     """The words that earned the documents their labels, from (doc_id, print, word).
 
-    Near copies share all their words, and mostly a print. Words in many unlike documents are
+    The print is a document's longest word, which near copies share and others do not. Words in many unlike documents are
     taken: so many that chance would hardly find all of them toxic. Then come as few others
     as it takes to have one in every document.
     """
     enough, least = math.log(1e-4) / math.log(toxic_share), math.log(1e-3) / math.log(toxic_share)
     docs: dict[bytes, set[int]] = {}
-    unlike: dict[bytes, set[int]] = {}
+    unlike: dict[bytes, set[bytes]] = {}
     for doc, like, word in pairs:
         docs.setdefault(bytes(word), set()).add(doc)
-        unlike.setdefault(bytes(word), set()).add(like)
+        unlike.setdefault(bytes(word), set()).add(bytes(like))
     chosen, covered = [], set()
     for word in sorted(docs, key=lambda w: (-len(unlike[w]), -len(docs[w]), w)):
         if len(unlike[word]) >= enough or len(unlike[word]) >= least and docs[word] - covered:
@@ -247,20 +247,20 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Toxic
     chosen = chosen.repartition(24, "doc_id").persist()
     words = chosen.mapInArrow(_document_words, "doc_id long, toxic int, word binary").persist()
     counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    prints = words.where("toxic = 1").groupBy("doc_id").agg(F.min(F.xxhash64("word")).alias("print"))
+    prints = words.where("toxic = 1").groupBy("doc_id").agg(F.max(F.struct(F.length("word"), "word"))["word"].alias("print"))
     suspects = words.where("toxic = 1").join(counts.where("bad >= 2 and good * 20 < bad"), "word").join(prints, "doc_id")
     telling = suspects.groupBy("word").agg(F.count_distinct("print").alias("unlike"), F.count(F.lit(1)).alias("docs"))
     telling = telling.orderBy(F.desc("unlike"), F.desc("docs"), "word").limit(MAX_INSULTS).select("word")
     pairs = suspects.join(telling, "word").select("doc_id", "print", "word").collect()
     common = counts.where("good > 0").orderBy(F.desc(F.least("good", F.lit(20))), F.xxhash64("word")).limit(MAX_CLEAN_WORDS)
-    clean = common.select("word", "good").collect()
+    clean = common.select("word", "good").toPandas()
     shares = {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
     share = shares.get(1, 0) / max(1, sum(shares.values()))
     insults = _telling_words(pairs, min(max(share, 0.001), 0.9))
     words.unpersist()
-    if not insults or not clean:
+    if not insults or not len(clean):
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), -1.0, 1.0, 30.0)
-    model = train_words(insults, [bytes(r[0]) for r in clean], np.array([r[1] for r in clean], float))
+    model = train_words(insults, [bytes(w) for w in clean["word"]], clean["good"].to_numpy(float))
 
     values = text_values(chosen, model, "toxic").toPandas()
     chosen.unpersist()
@@ -271,7 +271,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Toxic
     errors = np.searchsorted(bad, limits) + 2 * (len(good) - np.searchsorted(good, limits))
     least = limits[errors == errors.min()]
     model.slope = 6.0
-    model.centre = float((least.min() + least.max()) / 2) - float(np.log(0.7 / 0.3)) / model.slope
+    model.centre = float(0.7 * least.min() + 0.3 * least.max()) - float(np.log(0.7 / 0.3)) / model.slope
     return model
 
 
