@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, main_text, mixing, toxicity
+from starmart.llm import bpe, exact_dedup, main_text, mixing, near_dedup, toxicity
 from starmart.sources.tables import read_source
 
 
@@ -38,3 +38,8 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from part of the labels."""
     return toxicity.toxicity_scores(read_source(spark, root, "documents"), read_source(spark, root, "labels"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies, by pairs of words."""
+    return near_dedup.near_duplicate_groups(read_source(spark, root, "documents"), shingle_words=2)
