@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, main_text, mixing, near_dedup, toxicity
+from starmart.llm import bpe, exact_dedup, main_text, mixing, near_dedup, neighbours, toxicity
 from starmart.sources.tables import read_source
 
 
@@ -43,3 +43,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies, by pairs of words."""
     return near_dedup.near_duplicate_groups(read_source(spark, root, "documents"), shingle_words=2)
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(read_source(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
