@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, main_text, mixing, near_dedup, neighbours, toxicity
+from starmart.llm import bpe, exact_dedup, main_text, mixing, near_dedup, neighbours, repeats, toxicity
 from starmart.sources.tables import read_source
 
 
@@ -48,3 +48,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return neighbours.nearest_neighbours(read_source(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    return repeats.without_repeats(read_source(spark, root, "documents")).drop("kept")
