@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 _BLANKS = "[ \\t]*"
 _INT_TEXT = f"^{_BLANKS}([+-]?[0-9]+){_BLANKS}$"
+_DECIMAL_TEXT = f"^{_BLANKS}[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_BLANKS}$"
+_JSON_INT = "^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,14 @@ def cast_value(raw_type: Column, text: Column, dtype: T.DataType, name: str) ->
 
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         digits = F.regexp_extract(text, _INT_TEXT, 1)
-        typed = F.when(digits != F.lit(""), digits.try_cast(dtype))
+        whole = raw_type.rlike(_JSON_INT) | (raw_type == F.lit("STRING"))
+        typed = F.when(whole & (digits != F.lit("")), digits.try_cast(dtype))
         ok = absent | typed.isNotNull()
         value = F.when(absent, F.lit(None).cast(dtype)).otherwise(typed)
         reason = f"{name}: not a {dtype.simpleString()}"
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
         numeric_json = raw_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
-        numeric_text = raw_type == F.lit("STRING")
+        numeric_text = (raw_type == F.lit("STRING")) & text.rlike(_DECIMAL_TEXT)
         typed = F.when(numeric_json | numeric_text, F.trim(text).try_cast(dtype))
         ok = absent | typed.isNotNull()
         value = F.when(absent, F.lit(None).cast(dtype)).otherwise(typed)

@@ -1,6 +1,6 @@
 """Approximate summaries for dashboards at full scale.
 
-They use Spark's mergeable sketches: HyperLogLog++ for distinct counts and the
+They use Spark's mergeable sketches: HyperLogLog for distinct counts and the
 Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. Both are combined
 map-side, so no group or value set is ever collected in one place.
 """
@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_song_listeners(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per song: exact plays and an estimate of distinct listeners (relative std. error ``rsd``)."""
+def approx_song_listeners(fact: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per song: exact plays and an estimate of distinct listeners.
+
+    The relative standard error is about 1.04 / sqrt(2^log_registers), under 1 % by default.
+    A sketch holds a list of values while they are few, so songs with few listeners cost no
+    more than those listeners.
+    """
     return (
         fact.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
         .agg(
             F.count(F.lit(1)).alias("plays"),
-            F.approx_count_distinct("user_id", rsd).cast("long").alias("listeners_est"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)), F.lit(0)).cast("long").alias("listeners_est"),
         )
     )
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 
 def key_text(c: Column, kind: str = "plain") -> Column:
-    """A key value as text: timestamps as 'YYYY-MM-DD HH:MM:SS', numbers in decimal."""
-    if kind == "timestamp":
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
+    """A key value as text: timestamps as 'YYYY-MM-DD HH:MM:SS', numbers in decimal.
+
+    Timestamps without a zone are cast as they are, so the session's zone changes nothing.
+    """
+    return c.cast("timestamp_ntz" if kind == "timestamp" else "string").cast("string")
 
 
 def audit_keys(table: DataFrame, table_name: str, key: str, kind: str = "plain") -> DataFrame:

@@ -4,7 +4,8 @@ A key is hot when it holds more than ``share`` of the big side's rows, so there
 fewer than 1 / ``share`` hot keys: that bound makes the hot-key list safe to broadcast.
 Rows of the big side with a hot key get one of ``buckets`` salts (from a hash of the
 row), rows of the small side with a hot key are repeated once per salt, and every other
-row gets salt 0. Joining on (key, salt) pairs each big row with each matching small row
+row gets salt 0. Rows without a key match nothing; they are salted too, so as not to meet in
+one task. Joining on (key, salt) pairs each big row with each matching small row
 exactly once, while a hot key's rows are spread over ``buckets`` tasks instead of one.
 """
 
@@ -52,9 +53,12 @@ def salted_join(
         raise ValueError("salted joins keep every big row once: use 'inner' or 'left'")
     hot = F.broadcast(hot_keys(big, big_keys, share).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    no_key = F.lit(False)
+    for k in big_keys:
+        no_key = no_key | big[k].isNull()
     big_salted = big.join(hot, list(big_keys), "left").select(
         *[big[c] for c in big.columns],
-        F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int").alias(SALT),
+        F.when(F.col("_hot") | no_key, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int").alias(SALT),
     )
     hot_small = hot.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)], "_hot")
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))

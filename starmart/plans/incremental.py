@@ -3,8 +3,8 @@
 - ``merge_users_latest``: upsert a day's user versions into a one-row-per-user table.
 - ``refresh_daily_active``: recompute only the dates that a day's records touch.
 
-Both keep their tables as Parquet partitioned by a bucket or a date and rewrite only the
-partitions that change (dynamic partition overwrite), never the whole table.
+Each step has a name. Its rows are stored under that name, so repeating a failed step replaces
+them and counts nothing twice. Only what a step changes is written, never the whole table.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.timeparts import start_time
-from starmart.operators.keys import asc_nulls_last, desc_nulls_last
+from starmart.operators.keys import asc_nulls_last, desc_nulls_last, first_per_key
 from starmart.operators.reports import daily_active_users
-from starmart.streaming.sinks import upsert_by_bucket
+from starmart.streaming.sinks import append_changes, current_rows
 
 USER_ATTRS = ["first_name", "last_name", "gender", "level"]
 
@@ -39,47 +39,47 @@ def user_versions(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_users_latest(events: DataFrame, table_path: str, buckets: int = 16) -> None:
-    """Merge staged events into the one-row-per-user table at ``table_path``.
+def merge_users_latest(events: DataFrame, table_path: str, step: str) -> None:
+    """Merge a step's staged events into the users stored at ``table_path``.
 
-    A user whose newest event is later than the stored one takes its attributes, unseen
-    users are inserted, and users outside the touched buckets are not rewritten. Each
-    stored row keeps the ``ts`` it came from, so later merges compare against it.
+    Only the newest version of each user in the step is added. Each stored row keeps the
+    ``ts`` it came from, so the newest version of all steps can be told.
     """
-    upsert_by_bucket(user_versions(events), table_path, "user_id", buckets, order=_latest_order())
+    newest = first_per_key(user_versions(events), ["user_id"], _latest_order(), [*USER_ATTRS, "ts"])
+    append_changes(newest, table_path, step)
 
 
 def read_users_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("user_id", *USER_ATTRS)
+    return current_rows(spark, table_path, "user_id", _latest_order(), USER_ATTRS)
 
 
-def append_dated_events(events: DataFrame, store_path: str) -> list:
-    """Append staged events to a store partitioned by event date; return the touched dates.
+def store_dated_events(events: DataFrame, store_path: str, step: str) -> list:
+    """Store a step's staged events by event date; return the touched dates.
 
     The step's rows are kept in memory between the write and the date list, so the step's
     input is read once.
     """
     dated = events.where(F.col("ts").isNotNull() & F.col("userId").isNotNull()).select(
-        F.to_date(start_time("ts")).alias("date"), "userId", "level", "ts"
+        F.to_date(start_time("ts")).alias("date"), F.lit(step).alias("step"), "userId", "level", "ts"
     ).persist()
     try:
-        dated.write.mode("append").partitionBy("date").parquet(store_path)
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "step").parquet(store_path)
         return [r[0] for r in dated.select("date").distinct().collect()]
     finally:
         dated.unpersist()
 
 
-def refresh_daily_active(spark: SparkSession, new_events: DataFrame, store_path: str, table_path: str) -> None:
+def refresh_daily_active(spark: SparkSession, new_events: DataFrame, store_path: str, table_path: str, step: str) -> None:
     """Add a step's events and rewrite the daily rows of every date they touch.
 
     Late records reach back to earlier dates; those dates are recomputed in full from the
     store, and all other dates stay as they are.
     """
-    touched = append_dated_events(new_events, store_path)
+    touched = store_dated_events(new_events, store_path, step)
     if not touched:
         return
     store = spark.read.parquet(store_path).where(F.col("date").isin(touched))
-    fresh = daily_active_users(store.drop("date"))
+    fresh = daily_active_users(store.drop("date", "step"))
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import approx, joins, keys, quality, reports, star
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from starmart.session import work_root
 from starmart.sources.tables import raw_log, raw_songs
 
 
+HOT_SHARE = 0.05  # a user, song or artist with more of all facts is joined by several tasks
+
+
 # ---- staged inputs -------------------------------------------------------------------------
 
 
@@ -30,6 +34,13 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return star.fact_songplay(staged_events(spark, root), staged_songs(spark, root))
 
 
+def _kept_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The facts written to the work folder, for joins that read them more than once:
+    to find the hot keys, and to join."""
+    work_root(spark)
+    return _fact(spark, root).checkpoint()
+
+
 # ---- the five builds -----------------------------------------------------------------------
 
 
@@ -92,15 +103,15 @@ def audit_dim_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_with_artists(spark: SparkSession, root: str) -> DataFrame:
-    return joins.fact_with_artists(_fact(spark, root), dim_artists_unique(spark, root))
+    return joins.fact_with_artists(_kept_fact(spark, root), dim_artists_unique(spark, root), HOT_SHARE)
 
 
 def fact_with_songs(spark: SparkSession, root: str) -> DataFrame:
-    return joins.fact_with_songs(_fact(spark, root), dim_songs_unique(spark, root))
+    return joins.fact_with_songs(_kept_fact(spark, root), dim_songs_unique(spark, root), HOT_SHARE)
 
 
 def fact_with_users(spark: SparkSession, root: str) -> DataFrame:
-    return joins.fact_with_users(_fact(spark, root), dim_users_latest(spark, root))
+    return joins.fact_with_users(_kept_fact(spark, root), dim_users_latest(spark, root), HOT_SHARE)
 
 
 def fact_with_time(spark: SparkSession, root: str) -> DataFrame:
@@ -109,10 +120,11 @@ def fact_with_time(spark: SparkSession, root: str) -> DataFrame:
 
 def star_join_wide(spark: SparkSession, root: str) -> DataFrame:
     return joins.star_join_wide(
-        _fact(spark, root),
+        _kept_fact(spark, root),
         dim_users_latest(spark, root),
         dim_songs_unique(spark, root),
         dim_artists_unique(spark, root),
+        hot_share=HOT_SHARE,
     )
 
 

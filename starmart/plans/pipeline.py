@@ -4,23 +4,24 @@ Steps run in a fixed order and each table is committed on its own, as one load o
 warehouse (see ``starmart.plans.warehouse``). A run stops at the first error and keeps
 what it committed. Because each load is recorded in a ledger under the run's id, calling
 ``run_etl`` again with the same ``run_id`` resumes: committed tables are skipped, and a
-table whose load was interrupted part way has that load's rows removed before it is
-written again. A new ``run_id`` appends every table again, like a second run of the
-original pipeline without a reset.
+table whose load was interrupted part way is loaded anew; readers never see the interrupted
+load. A new ``run_id`` appends every table again, like a second run of the
+first without a reset.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators import star
-from starmart.plans.warehouse import LOAD_COLUMN, Warehouse
-from starmart.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from starmart.plans.warehouse import Warehouse
+from starmart.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Column, TableSpec
 from starmart.sources.json_feed import load_json_auto, load_json_mapped
 
 STAGING_NAMES = [STAGING_EVENTS.name, STAGING_SONGS.name]
@@ -60,21 +61,16 @@ class Run:
     def step(self, table: str, build: Callable[[], DataFrame]) -> int:
         """Write one table's load unless this run already committed it; return its rows."""
         if table not in self.done:
-            self.wh.drop_unrecorded_loads(table)  # rows of interrupted attempts, this run's or others'
-            self.wh.append(table, build(), self.run_id)
-            max_id = None
-            if ID_COLUMN in self.wh.spec(table).names:
-                max_id = self.wh.load_max(table, self.run_id, ID_COLUMN)
-            self.wh.record_commit(self.run_id, table, self.run_id, max_id)
-            self.done.add(table)
+            ids = ID_COLUMN if ID_COLUMN in self.wh.spec(table).names else None
+            self.done[table] = self.wh.append(table, build(), self.run_id, ids)
             if self.on_commit:
                 self.on_commit(table)
-        n = self.wh.spark.table(self.wh.name(table)).where(F.col(LOAD_COLUMN) == self.run_id).count()
+        n = self.loaded_rows(table).count()
         self.loaded[table] = n
         return n
 
     def loaded_rows(self, table: str) -> DataFrame:
-        return self.wh.spark.table(self.wh.name(table)).where(F.col(LOAD_COLUMN) == self.run_id).select(*self.wh.spec(table).names)
+        return self.wh.load_rows(table, self.done[table])
 
 
 def reset_schema(wh: Warehouse, tables: Sequence[str] = ALL_NAMES) -> None:
@@ -171,7 +167,10 @@ def append_log_day(wh: Warehouse, day_prefix: str, log_paths: Sequence[str], run
     return run.loaded_rows("fact_songplay")
 
 
-QUARANTINE = "load_quarantine"
+QUARANTINE = TableSpec(
+    "load_quarantine",
+    (Column("path", T.StringType()), Column("line_no", T.IntegerType()), Column("reason", T.StringType()), Column("feed", T.StringType())),
+)
 
 
 def quarantine_log_lines(run: Run, lines: DataFrame, log_paths: Sequence[str]) -> DataFrame:
@@ -200,9 +199,7 @@ def quarantine_song_files(run: Run, lines: DataFrame) -> DataFrame:
 
 
 def _write_quarantine(run: Run, bad: DataFrame, feed: str) -> None:
-    wh = run.wh
-    name = wh.name(QUARANTINE)
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (path STRING, line_no INT, reason STRING, feed STRING, run_id STRING) USING parquet"
-    )
-    bad.select("path", "line_no", "reason", F.lit(feed).alias("feed"), F.lit(run.run_id).alias("run_id")).write.insertInto(name)
+    """Keep the rejected rows as a step of the run, so a resumed run does not add them twice."""
+    spec = replace(QUARANTINE, name=f"{QUARANTINE.name}_{feed}")
+    run.wh.specs.setdefault(spec.name, spec)
+    run.step(spec.name, lambda: bad.select("path", "line_no", "reason", F.lit(feed).alias("feed")))

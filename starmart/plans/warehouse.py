@@ -4,11 +4,11 @@ Layout: Parquet, bucketed and sorted on the spec's storage key, so rows with equ
 are stored together and joins between tables bucketed on the same key (facts, songs and
 artists on artist_id) read matching buckets without a shuffle.
 
-Every append is one load, stored as its own ``load_id`` partition. That makes a load
-atomic from the pipeline's point of view: a load that was interrupted part way is
-removed as a whole by dropping its partition, and a ledger table records which loads
-were committed, so a restarted run can skip them. ``load_id`` is bookkeeping; ``scan``
-returns only the spec's columns.
+Every append is one load with a new id, stored as its own ``load_id`` partition. A ledger
+table records the loads that were completed, and reads return only those. So a load counts
+as a whole or not at all: what an interrupted one left behind is never read, and a restarted
+run writes a new load beside it. ``load_id`` is bookkeeping; ``scan`` returns only the spec's
+columns.
 
 Tables live in one database whose folder is given by the caller (on a cluster, a shared
 location such as the folder named by spark.checkpoint.dir).
@@ -17,6 +17,7 @@ location such as the folder named by spark.checkpoint.dir).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ def _ddl_type(t: T.DataType) -> str:
     return t.simpleString().upper()
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 class Warehouse:
     """One database of star-schema tables.
 
@@ -81,65 +86,50 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def reset(self, tables: list[str]) -> None:
-        """Drop the tables, then create them empty, and forget their recorded loads."""
+        """Drop the tables, then create them empty, and mark their recorded loads as dropped."""
+        for t in tables:
+            loads = [(None, t, load, _now(), None, True) for load in self.loads(t)]
+            if loads:
+                self.spark.createDataFrame(loads, self._ledger_schema()).write.insertInto(self.name(LEDGER))
         for t in tables:
             self.drop_table(t)
         for t in tables:
             self.create_table(t)
-        if self.spark.catalog.tableExists(self.name(LEDGER)):
-            kept = self.spark.table(self.name(LEDGER)).where(~F.col("table_name").isin(list(tables)))
-            rows = kept.collect()
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(LEDGER)}")
-            self._create_ledger()
-            if rows:
-                self.spark.createDataFrame(rows, self._ledger_schema()).write.insertInto(self.name(LEDGER))
 
     # ---- writes ----
 
-    def append(self, table: str, df: DataFrame, load_id: str) -> None:
-        """Append ``df`` (columns by name, in any order) to ``table`` as load ``load_id``.
+    def write_load(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` (columns by name, in any order) as a new load and return its id.
 
-        Rows are rebalanced on the bucket key into as many partitions as the table has
-        buckets, with the hash the buckets use, so a write task normally fills one bucket
-        and writes one file. Adaptive execution splits the partition of a hot key (an
-        artist with a large share of all plays) over several tasks, each adding a file to
-        that bucket, so no single task writes a skewed bucket alone.
+        Readers do not see the load before ``record_commit``. Rows are rebalanced on the
+        bucket key into as many partitions as the table has buckets, with the hash the
+        buckets use, so a write task normally fills one bucket and writes one file.
+        Adaptive execution splits the partition of a hot key (an artist with a large share
+        of all plays) over several tasks, each adding a file to that bucket, so no single
+        task writes a skewed bucket alone.
         """
         spec = self.spec(table)
         self.create_table(table)
+        load_id = uuid.uuid4().hex
         out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns], F.lit(load_id).alias(LOAD_COLUMN))
         if spec.bucket_by:
             out = out.hint("rebalance", self.buckets, spec.bucket_by)
         out.write.insertInto(self.name(table))
+        return load_id
 
-    def drop_load(self, table: str, load_id: str) -> None:
-        """Remove every row of one load, for example one that was interrupted."""
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{LOAD_COLUMN}` = '{load_id}')")
-
-    def loads(self, table: str) -> list[str]:
-        """The load ids stored in ``table`` (one catalog partition each)."""
-        if not self.exists(table):
-            return []
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        prefix = f"{LOAD_COLUMN}="
-        return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
-
-    def drop_unrecorded_loads(self, table: str) -> list[str]:
-        """Remove loads of ``table`` that the ledger does not record as committed.
+    def append(self, table: str, df: DataFrame, run_id: str | None = None, id_column: str | None = None) -> str:
+        """Write ``df`` as a new load, record it, and return its id.
 
-        Every load goes through the ledger, so such a load is one whose writer stopped
-        before committing; its rows must not count as stored.
+        ``id_column`` names a column of generated ids, whose largest value is recorded too.
         """
-        self._create_ledger()
-        recorded = {
-            r[0]
-            for r in self.spark.table(self.name(LEDGER)).where(F.col("table_name") == table).select(LOAD_COLUMN).distinct().collect()
-        }
-        stale = [load for load in self.loads(table) if load not in recorded]
-        for load in stale:
-            self.drop_load(table, load)
-        return stale
+        load_id = self.write_load(table, df)
+        max_id = self.load_max(table, load_id, id_column) if id_column else None
+        self.record_commit(run_id, table, load_id, max_id)
+        return load_id
+
+    def loads(self, table: str) -> list[str]:
+        """The ids of the recorded loads of ``table``: one for each run or append."""
+        return [r[0] for r in self._recorded().where(F.col("table_name") == table).select(LOAD_COLUMN).collect()]
 
     # ---- reads ----
 
@@ -154,12 +144,21 @@ class Warehouse:
         pass ``bucketed=False``: the same files are read as a plain Parquet dataset, the
         join shuffles, and adaptive execution can split the hot key over many tasks.
         """
-        if bucketed:
+        df = self._visible(table, bucketed).select(*self.spec(table).names)
+        return df.alias(alias) if alias else df
+
+    def _visible(self, table: str, bucketed: bool = True) -> DataFrame:
+        """The rows of recorded loads. Files that an interrupted load left are not read."""
+        loads = self.loads(table)
+        if bucketed or not loads:
             df = self.spark.table(self.name(table))
         else:
             df = self.spark.read.parquet(self.table_path(table))
-        df = df.select(*self.spec(table).names)
-        return df.alias(alias) if alias else df
+        return df.where(F.col(LOAD_COLUMN).isin(loads) if loads else F.lit(False))
+
+    def load_rows(self, table: str, load_id: str) -> DataFrame:
+        """The rows of one load, with the spec's columns."""
+        return self.spark.table(self.name(table)).where(F.col(LOAD_COLUMN) == load_id).select(*self.spec(table).names)
 
     def preview(self, table: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
         """Up to ``n`` stored rows; ordered (and so repeatable) when ``order_by`` is given."""
@@ -167,12 +166,12 @@ class Warehouse:
         return (df.orderBy(*order_by) if order_by else df).limit(n)
 
     def row_count(self, table: str) -> int:
-        return self.spark.table(self.name(table)).count() if self.exists(table) else 0
+        return self._visible(table).count() if self.exists(table) else 0
 
     def max_value(self, table: str, column: str):
         if not self.exists(table):
             return None
-        return self.spark.table(self.name(table)).agg(F.max(column)).collect()[0][0]
+        return self._visible(table).agg(F.max(column)).collect()[0][0]
 
     # ---- ledger of committed loads ----
 
@@ -185,19 +184,28 @@ class Warehouse:
                 T.StructField(LOAD_COLUMN, T.StringType()),
                 T.StructField("committed_at", T.TimestampNTZType()),
                 T.StructField("max_id", T.LongType()),
+                T.StructField("dropped", T.BooleanType()),
             ]
         )
 
     def _create_ledger(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(LEDGER)} "
-            f"(run_id STRING, table_name STRING, {LOAD_COLUMN} STRING, committed_at TIMESTAMP_NTZ, max_id BIGINT) USING parquet"
+            f"(run_id STRING, table_name STRING, {LOAD_COLUMN} STRING, committed_at TIMESTAMP_NTZ, max_id BIGINT, dropped BOOLEAN) USING parquet"
+        )
+
+    def _recorded(self) -> DataFrame:
+        """One row per recorded load that was not dropped since. The ledger is only appended to."""
+        self._create_ledger()
+        loads = self.spark.table(self.name(LEDGER)).groupBy("table_name", LOAD_COLUMN).agg(
+            F.max("run_id").alias("run_id"), F.max("max_id").alias("max_id"), F.max("dropped").alias("dropped")
         )
+        return loads.where("not dropped")
 
-    def record_commit(self, run_id: str, table: str, load_id: str, max_id: int | None = None) -> None:
-        """Record a committed load, with the largest generated id it holds, if any."""
+    def record_commit(self, run_id: str | None, table: str, load_id: str, max_id: int | None = None) -> None:
+        """Make a load visible, with the largest generated id it holds, if any."""
         self._create_ledger()
-        row = [(run_id, table, load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), max_id)]
+        row = [(run_id, table, load_id, _now(), max_id, False)]
         self.spark.createDataFrame(row, self._ledger_schema()).write.insertInto(self.name(LEDGER))
 
     def load_max(self, table: str, load_id: str, column: str):
@@ -209,22 +217,11 @@ class Warehouse:
     def stored_max_id(self, table: str, column: str):
         """Largest generated id stored in ``table``, from the ledger of committed loads.
 
-        The ledger holds one row per load, so this does not scan the table. Rows written
-        outside recorded loads (none, when all writes go through the pipeline) would be
-        missed; ``max_value`` scans the column when that must be ruled out.
+        The ledger holds one row per load, so this does not scan the table.
         """
-        if not self.exists(table):
-            return None
-        self._create_ledger()
-        return (
-            self.spark.table(self.name(LEDGER))
-            .where(F.col("table_name") == table)
-            .agg(F.max("max_id"))
-            .collect()[0][0]
-        )
+        return self._recorded().where(F.col("table_name") == table).agg(F.max("max_id")).collect()[0][0]
 
-    def committed(self, run_id: str) -> set[str]:
-        """Tables whose load in run ``run_id`` was committed."""
-        self._create_ledger()
-        rows = self.spark.table(self.name(LEDGER)).where(F.col("run_id") == run_id).select("table_name").distinct().collect()
-        return {r[0] for r in rows}
+    def committed(self, run_id: str) -> dict[str, str]:
+        """The tables that run ``run_id`` has loaded, each with the id of its load."""
+        rows = self._recorded().where(F.col("run_id") == run_id).select("table_name", LOAD_COLUMN).collect()
+        return dict(map(tuple, rows))

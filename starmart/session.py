@@ -7,6 +7,8 @@ runs only.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and shuffle
@@ -36,11 +38,13 @@ def local_session(app: str = "starmart", cores: int | str = "*", shuffle_partiti
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint directory.
 
-    Raises when none is configured; a job must never fall back to a machine-local folder.
+    Where none is configured, a session on one machine gets a new temporary folder; on a
+    cluster it is an error, since other machines could not read a machine-local folder.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")

@@ -54,11 +54,14 @@ def maintain_hourly_plays(spark: SparkSession, prefix: str, paths: Sequence[str]
 
 
 def maintain_latest_levels(spark: SparkSession, prefix: str, paths: Sequence[str], table_path: str, checkpoint: str,
-                           buckets: int = 16, files_per_batch: int = 8, trigger_once: bool = True) -> StreamingQuery:
-    """Upsert each user's current level into a stored table as records arrive."""
+                           files_per_batch: int = 8, trigger_once: bool = True) -> StreamingQuery:
+    """Store every change of a user's current level as records arrive.
+
+    ``sinks.current_levels`` reads the level of each user.
+    """
     events = staged_event_stream(spark, prefix, paths, files_per_batch)
     latest = sinks.latest_level_updates(events)
-    return _start(latest, checkpoint, lambda df, _: sinks.upsert_by_bucket(df, table_path, "user_id", buckets), trigger_once, mode="update")
+    return _start(latest, checkpoint, lambda df, batch: sinks.append_changes(df, table_path, batch), trigger_once, mode="update")
 
 
 def dedup_records(spark: SparkSession, prefix: str, root: str, paths: Sequence[str], table_path: str, checkpoint: str,

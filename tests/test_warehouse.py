@@ -1,5 +1,7 @@
-"""Bucketed tables: round trip, append, removing an interrupted load, co-located joins."""
+"""Bucketed tables: round trip, append, interrupted loads, co-located joins."""
 
+import os
+import shutil
 import uuid
 
 import pytest
@@ -23,53 +25,63 @@ def staged(spark):
     return stage_events(raw_log(spark, d)), stage_songs(raw_songs(spark, d))
 
 
-def test_append_scan_and_drop_load(wh, staged):
+def test_append_scan_and_reset(wh, staged):
     _, songs = staged
     dim = star.dim_artists(songs)
     n = dim.count()
-    wh.append("dim_artists", dim, "L1")
-    wh.append("dim_artists", dim, "L2")
+    wh.append("dim_artists", dim)
+    wh.append("dim_artists", dim)
     assert wh.scan("dim_artists").count() == 2 * n
     assert wh.scan("dim_artists").columns == ["artist_id", "name", "location", "lattitude", "longitude"]
-    wh.drop_load("dim_artists", "L1")
-    assert wh.row_count("dim_artists") == n
     assert wh.preview("dim_artists", 3, ["artist_id"]).count() == 3
+    wh.append("dim_songs", star.dim_songs(songs))
+    wh.reset(["dim_artists"])
+    assert wh.row_count("dim_artists") == 0 and wh.row_count("dim_songs") > 0
+    wh.append("dim_artists", dim)
+    assert wh.row_count("dim_artists") == n
 
 
-def test_artist_join_of_stored_tables_moves_no_data(wh, staged):
+def test_artist_join_of_stored_tables_moves_no_data(spark, wh, staged):
     events, songs = staged
-    wh.append("fact_songplay", star.fact_songplay(events, songs), "L1")
-    wh.append("dim_artists", keys.unique_by_key(star.dim_artists(songs), "artist_id"), "L1")
+    wh.append("fact_songplay", star.fact_songplay(events, songs))
+    wh.append("dim_artists", keys.unique_by_key(star.dim_artists(songs), "artist_id"))
     joined = joins.fact_with_artists(wh.scan("fact_songplay"), wh.scan("dim_artists"))
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # these tables are small enough to broadcast
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Exchange" not in plan
     assert joined.count() == star.fact_songplay(events, songs).join(
         keys.unique_by_key(star.dim_artists(songs), "artist_id").select("artist_id"), "artist_id"
     ).count()
 
 
-def test_ledger_remembers_commits(wh):
-    wh.record_commit("r1", "dim_users", "r1")
-    assert wh.committed("r1") == {"dim_users"}
-    assert wh.committed("r2") == set()
+def test_ledger_remembers_commits(wh, staged):
+    load = wh.append("dim_artists", star.dim_artists(staged[1]), "r1")
+    assert wh.committed("r1") == {"dim_artists": load}
+    assert wh.committed("r2") == {}
 
 
-def test_unrecorded_loads_are_dropped_and_ids_come_from_the_ledger(wh, staged):
+def test_interrupted_loads_are_never_read_and_ids_come_from_the_ledger(wh, staged):
     events, songs = staged
     facts = star.fact_songplay(events, songs)
-    wh.append("fact_songplay", facts, "A")
-    wh.record_commit("r1", "fact_songplay", "A", wh.load_max("fact_songplay", "A", "songplay_id"))
-    wh.append("fact_songplay", facts, "B")  # a load whose writer stopped before committing
-    assert sorted(wh.loads("fact_songplay")) == ["A", "B"]
-    assert wh.drop_unrecorded_loads("fact_songplay") == ["B"]
-    assert wh.loads("fact_songplay") == ["A"]
+    load = wh.append("fact_songplay", facts, "r1", "songplay_id")
+    wh.write_load("fact_songplay", facts)  # a load whose writer stopped before it was recorded
+    # files that a writer moved into place before it could register their partition
+    folder = wh.table_path("fact_songplay").removeprefix("file:")
+    shutil.copytree(os.path.join(folder, f"load_id={load}"), os.path.join(folder, "load_id=left-behind"))
+    for bucketed in (True, False):
+        assert wh.scan("fact_songplay", bucketed=bucketed).count() == facts.count()
+    assert wh.loads("fact_songplay") == [load]
     assert wh.stored_max_id("fact_songplay", "songplay_id") == wh.max_value("fact_songplay", "songplay_id")
 
 
 def test_unbucketed_scan_reads_the_same_rows(wh, staged):
     events, songs = staged
-    wh.append("fact_songplay", star.fact_songplay(events, songs), "L1")
-    wh.append("dim_artists", keys.unique_by_key(star.dim_artists(songs), "artist_id"), "L1")
+    wh.append("fact_songplay", star.fact_songplay(events, songs))
+    wh.append("dim_artists", keys.unique_by_key(star.dim_artists(songs), "artist_id"))
     a = wh.scan("fact_songplay").collect()
     b = wh.scan("fact_songplay", bucketed=False).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
