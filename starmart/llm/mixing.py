@@ -169,10 +169,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     plan = mix(docs, **options)
     copies = plan.pieces.groupBy("doc_id", "copy").agg(F.sum("words").alias("words")).join(
         plan.documents.select("doc_id", "size"), "doc_id"
-    ).select(F.col("doc_id").alias("mixed_id"), "words", "size")
+    )
     # Every part but a leading blank one starts with a word and holds the blanks after it.
-    parts = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(parts, F.lit(1), (F.col("words") + lead).cast("int")), "")
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text"))
-    return docs.join(copies, F.col("doc_id") == F.col("mixed_id")).withColumn("text", text).select(*docs.columns)
+    whole, words = docs["text"], copies["words"]
+    parts = F.split(whole, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.when(whole.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    cut = F.array_join(F.slice(parts, F.lit(1), (words + lead).cast("int")), "")
+    text = F.when(words < copies["size"], cut).otherwise(whole).alias("text")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"]).select(*(text if c == "text" else docs[c] for c in docs.columns))
