@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 LEAF_CHARS = 4096  # stretches without a space are halved down to this length
 WINDOW_CHARS = 32  # half the first window around a join
 BATCH_CHARS = 4_000_000  # texts are worked on in runs of about this length, which bounds memory
-CACHED_WORDS = 600_000  # with more, a worker forgets those that its last run of texts did not have
+CACHED_WORDS = 400_000  # with more, a worker forgets those that its last run of texts did not have
 
 Tokens = list[tuple[int, int, int]]  # id, start and end in characters of the text
 

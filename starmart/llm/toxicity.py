@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 MAX_DOCS = 12_000  # labelled documents to learn from, half of them toxic at most
 MAX_CLEAN_WORDS = 100_000
 MAX_INSULTS = 1_500
-LANDMARKS = 256
+LANDMARKS = 192
 
 WIDTH = 24  # longer words are scored in overlapping stretches
 GAP = 0.6  # weight of each character skipped
 # Places of the characters of a sequence after its first one.
 SEQUENCES = [(1, 2), (1, 3), (2, 3), (2, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (1, 2, 3, 4), (1, 2, 3, 5), (1, 3, 4, 5)]
 TABLE_BITS = 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 _DROPPED = (string.punctuation + "\0").encode()
 _SPELLED = re.compile(rb"(?<!\S)(?:[a-z0-9]\s){3,}[a-z0-9](?!\S)")
@@ -73,6 +73,8 @@ def _sequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def kernel_sums(words: list[bytes], table: np.ndarray) -> np.ndarray:
     """For every word the sum of ``table`` rows over its sequences, scaled to the word's norm."""
+    if len(words) > 4_000:
+        return np.concatenate([kernel_sums(words[i : i + 4_000], table) for i in range(0, len(words), 4_000)])
     total = np.zeros((len(words), *table.shape[1:]), np.float32)
     norm = np.zeros(len(words), np.float32)
     for code, weight in _sequences(words):
@@ -98,11 +100,16 @@ def _landmark_table(landmarks: list[bytes]) -> np.ndarray:
 
 def _separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
     """A linear support vector machine (squared hinge loss), by Newton steps."""
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1], np.float32)
     for _ in range(25):
-        inside = y * (x @ w) < 1
-        a, b = x[inside], weight[inside]
-        new = np.linalg.solve((a.T * b) @ a + ridge * weight.sum() * np.eye(len(w)), (a.T * b) @ y[inside])
+        inside = np.flatnonzero(y * (x @ w) < 1)
+        square, towards = ridge * weight.sum() * np.eye(len(w)), np.zeros(len(w))
+        for i in range(0, len(inside), 4_000):  # parts, to keep copies of the examples small
+            part = inside[i : i + 4_000]
+            a, b = x[part].astype(float), weight[part]
+            square += (a.T * b) @ a
+            towards += a.T @ (b * y[part])
+        new = np.linalg.solve(square, towards).astype(np.float32)
         if np.abs(new - w).max() < 1e-5:
             break
         w = new
@@ -119,8 +126,7 @@ class ToxicityModel:
     centre: float = 0.0
 
     def word_values(self, words: list[bytes]) -> np.ndarray:
-        parts = [kernel_sums(words[i : i + 10_000], self.table) for i in range(0, len(words), 10_000)]
-        return np.concatenate(parts or [np.zeros(0, np.float32)]) + self.offset
+        return kernel_sums(words, self.table) + self.offset
 
     def score(self, value: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (value - self.centre), -30, 30)))
@@ -251,12 +257,12 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Toxic
     suspects = words.where("toxic = 1").join(counts.where("bad >= 2 and good * 20 < bad"), "word").join(prints, "doc_id")
     telling = suspects.groupBy("word").agg(F.count_distinct("print").alias("unlike"), F.count(F.lit(1)).alias("docs"))
     telling = telling.orderBy(F.desc("unlike"), F.desc("docs"), "word").limit(MAX_INSULTS).select("word")
-    pairs = suspects.join(telling, "word").select("doc_id", "print", "word").collect()
+    pairs = suspects.join(telling, "word").select("doc_id", "print", "word").toPandas()
     common = counts.where("good > 0").orderBy(F.desc(F.least("good", F.lit(20))), F.xxhash64("word")).limit(MAX_CLEAN_WORDS)
     clean = common.select("word", "good").toPandas()
     shares = {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
     share = shares.get(1, 0) / max(1, sum(shares.values()))
-    insults = _telling_words(pairs, min(max(share, 0.001), 0.9))
+    insults = _telling_words(pairs.itertuples(index=False), min(max(share, 0.001), 0.9))
     words.unpersist()
     if not insults or not len(clean):
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), -1.0, 1.0, 30.0)
