@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, joins, keys, quality, reports, star
+from starmart.operators import approx, insights, joins, keys, quality, reports, star
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from starmart.session import work_root
@@ -297,3 +297,31 @@ def hourly_plays(spark: SparkSession, root: str) -> DataFrame:
     """Song plays and distinct listeners per hour of event time (the batch form of the
     hourly counts that the streaming job keeps current)."""
     return reports.hourly_plays(staged_events(spark, root))
+
+
+# ---- insights --------------------------------------------------------------------------------
+
+
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    events = staged_events(spark, root)
+    return insights.session_lengths(reports.session_summary(events), events)
+
+
+def user_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return insights.weekly_retention(staged_events(spark, root))
+
+
+def dim_users_history(spark: SparkSession, root: str) -> DataFrame:
+    return insights.users_history(staged_events(spark, root))
+
+
+def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
+    return insights.played_together(_fact(spark, root))
+
+
+def ambiguous_song_matches(spark: SparkSession, root: str) -> DataFrame:
+    return insights.ambiguous_matches(staged_events(spark, root), staged_songs(spark, root))
+
+
+def artist_location_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return insights.location_coverage(star.dim_artists(staged_songs(spark, root)))

@@ -298,3 +298,55 @@ SELECT nullif(regexp_extract(user_agent, '^"?([^/" ]+)/', 1), '') AS app,
        count(*) AS plays, count(DISTINCT user_id) AS listeners
 FROM fact GROUP BY 1, 2
 """)
+
+SESSION_LENGTH_DISTRIBUTION_SQL = _q("""
+SELECT level, CAST(date_diff('second', s, e) // 600 * 10 AS BIGINT) AS minutes_from,
+       CAST(plays // 5 * 5 AS BIGINT) AS plays_from, count(*) AS sessions
+FROM (SELECT min(make_timestamp((ts // 1000) * 1000000)) AS s, max(make_timestamp((ts // 1000) * 1000000)) AS e,
+             count(*) FILTER (WHERE page = 'NextSong') AS plays, first(level ORDER BY ts ASC NULLS LAST, level) AS level
+      FROM se GROUP BY userId, sessionId)
+GROUP BY ALL
+""")
+USER_RETENTION_WEEKLY_SQL = _q("""
+, active AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+             FROM se WHERE userId IS NOT NULL AND ts IS NOT NULL),
+cohorts AS (SELECT userId, min(week) AS cohort_week FROM active GROUP BY userId)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INT) AS weeks_later,
+       any_value(n) AS cohort_users, count(*) AS active_users, count(*) / any_value(n) AS retention
+FROM active JOIN cohorts USING (userId) JOIN (SELECT cohort_week, count(*) AS n FROM cohorts GROUP BY ALL) USING (cohort_week)
+GROUP BY ALL
+""")
+DIM_USERS_HISTORY_SQL = _q("""
+SELECT user_id, first_name, last_name, gender, level, ts AS valid_from, lead(ts) OVER w AS valid_to,
+       lead(ts) OVER w IS NULL AS is_current
+FROM (SELECT *, lag(version) OVER (PARTITION BY user_id ORDER BY ts) AS before FROM (
+        SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level, ts,
+               concat_ws('|', coalesce(firstName, '-'), coalesce(lastName, '-'), coalesce(gender, '-'), coalesce(level, '-')) AS version
+        FROM se WHERE userId IS NOT NULL AND ts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY userId, ts ORDER BY firstName ASC NULLS LAST, lastName ASC NULLS LAST,
+                                   gender ASC NULLS LAST, level ASC NULLS LAST) = 1))
+WHERE version IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+""")
+SONGS_PLAYED_TOGETHER_SQL = _q("""
+SELECT song_id, CAST(row_number() OVER (PARTITION BY song_id ORDER BY sessions DESC, other_song_id) AS INT) AS rank, other_song_id, sessions
+FROM (SELECT a.song_id, b.song_id AS other_song_id, count(DISTINCT (a.user_id, a.session_id)) AS sessions
+      FROM fact a JOIN fact b ON a.user_id = b.user_id AND a.session_id = b.session_id AND a.song_id <> b.song_id GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY sessions DESC, other_song_id) <= 10
+""")
+AMBIGUOUS_SONG_MATCHES_SQL = _q("""
+SELECT song, artist, candidates, plays, plays * (candidates - 1) AS extra_facts
+FROM (SELECT title AS song, artist_name AS artist, count(*) AS candidates
+      FROM (SELECT DISTINCT title, artist_name, song_id, artist_id FROM ss) GROUP BY ALL HAVING count(*) > 1)
+JOIN (SELECT song, artist, count(*) AS plays FROM (
+        SELECT DISTINCT song, artist, ts // 1000, userId, level, sessionId, location, userAgent FROM se) GROUP BY ALL) USING (song, artist)
+""")
+ARTIST_LOCATION_COVERAGE_SQL = _q("""
+SELECT attribute, count(n) AS artists, count(*) FILTER (WHERE n > 0) AS known,
+       count(*) FILTER (WHERE n > 0) / nullif(count(n), 0) AS share, count(*) FILTER (WHERE n > 1) AS conflicting
+FROM (SELECT unnest(['location', 'position', 'either']) AS attribute, unnest([a, b, greatest(a, b)]) AS n FROM (
+        SELECT artist_id, count(DISTINCT location) FILTER (WHERE trim(location) <> '') AS a,
+               count(DISTINCT (lattitude, longitude)) FILTER (WHERE lattitude IS NOT NULL AND longitude IS NOT NULL) AS b
+        FROM dim_artists GROUP BY artist_id))
+GROUP BY attribute
+""")

@@ -43,7 +43,8 @@ def new_run_id() -> str:
     return "run-" + uuid.uuid4().hex[:12]
 
 
-def _counts(wh: Warehouse, tables: list[str]) -> DataFrame:
+def table_counts(wh: Warehouse, tables: Sequence[str] = ALL_NAMES) -> DataFrame:
+    """Stored rows per table."""
     rows = [(t, wh.row_count(t)) for t in tables]
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -122,7 +123,7 @@ def run_etl(wh: Warehouse, feeds: Feeds, run_id: str | None = None, on_commit=No
     run = Run(wh, run_id, on_commit)
     load_staging(run, feeds)
     build_star(run, plays_only=plays_only)
-    return _counts(wh, ALL_NAMES)
+    return table_counts(wh)
 
 
 def inspect_tables(wh: Warehouse, n: int = 10, show: bool = True) -> DataFrame:
