@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.timeparts import calendar_parts, hour_window, start_time
+from starmart.functions.timeparts import hour_window, start_time
 
 NEXT_SONG = "NextSong"
 

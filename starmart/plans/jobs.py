@@ -255,7 +255,9 @@ def _raw_lines_and_paths(spark: SparkSession, root: str):
     from starmart.sources.json_feed import mapping_from_table
     from starmart.sources.tables import JSON_LINES, LOG_JSON_PATHS, read_source
 
+    # Parsing is the work here, and a table of few large files would be parsed by few tasks.
     lines = read_source(spark, root, JSON_LINES).select("path", "line_no", "line")
+    lines = lines.repartition(spark.sparkContext.defaultParallelism)
     return lines, mapping_from_table(read_source(spark, root, LOG_JSON_PATHS))
 
 

@@ -28,7 +28,6 @@ from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 # Characters trimmed around a record before it is parsed.
 RECORD_BLANKS = " \t\r\n"
-MAX_MAPPING_PATHS = 10_000
 
 
 class LoadError(Exception):
@@ -50,12 +49,9 @@ def check_mapping(paths: Sequence[str], spec: TableSpec) -> list[str]:
 def mapping_from_table(mapping: DataFrame, spec: TableSpec = STAGING_EVENTS) -> list[str]:
     """Paths from a (column_no, json_path) table, in column order, checked against ``spec``.
 
-    The mapping is configuration with one row per column; more rows than any table could
-    have are refused before they are collected.
+    The mapping is configuration with one row per column of the table.
     """
-    rows = mapping.select("column_no", "json_path").orderBy("column_no").limit(MAX_MAPPING_PATHS + 1).collect()
-    if len(rows) > MAX_MAPPING_PATHS:
-        raise LoadError("path mapping is too large")
+    rows = mapping.select("column_no", "json_path").orderBy("column_no").collect()
     numbers = [r["column_no"] for r in rows]
     if numbers != list(range(1, len(rows) + 1)):
         raise LoadError(f"path mapping column numbers are not 1..n: {numbers}")
@@ -145,16 +141,6 @@ def _fail_on_fault(df: DataFrame, fault: str = "_fault", where: str = "_path") -
     return select_rows(df, ok)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a raw-text scan that yields fewer partitions than the cluster has cores.
-
-    Landing folders of a few large, unsplittable files would otherwise parse on a few
-    cores; a scan of many files is left as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str], text: str = "line") -> DataFrame:
     """Parsed records with all of ``lines``' columns, ``spec``'s typed columns and ``_fault``.
 

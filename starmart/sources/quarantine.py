@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
-from starmart.sources.json_feed import auto_paths, check_mapping, fit_widths, parse_lines, select_rows, spread
+from starmart.sources.json_feed import auto_paths, check_mapping, fit_widths, parse_lines, select_rows
 
 LOG_FOLDER = "log_data"
 SONG_FOLDER = "song_data"
@@ -27,10 +27,13 @@ def _under(folder: str):
 
 
 def parsed_log_lines(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Non-blank log lines parsed through the path mapping, with ``_fault`` per line."""
+    """Non-blank log lines parsed through the path mapping, with ``_fault`` per line.
+
+    Lines are parsed in the partitions they come in; repartition them first if these are few.
+    """
     paths = check_mapping(paths, STAGING_EVENTS)
     log = lines.where(_under(LOG_FOLDER)).where(F.trim(F.col("line"), F.lit(LINE_BLANKS)) != F.lit(""))
-    return parse_lines(spread(log.select("path", "line_no", "line")), STAGING_EVENTS, paths)
+    return parse_lines(log.select("path", "line_no", "line"), STAGING_EVENTS, paths)
 
 
 def song_files(lines: DataFrame) -> DataFrame:

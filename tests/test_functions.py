@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starmart.functions.text import cut_to_bytes
 from starmart.functions.timeparts import calendar_parts, start_time

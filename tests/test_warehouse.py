@@ -5,7 +5,6 @@ import shutil
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators import joins, keys, star
 from starmart.operators.staging import stage_events, stage_songs
