@@ -89,6 +89,56 @@ def test_licences_are_stated_or_inherited(spark):
     assert got["ab/x.txt"] == got["top.txt"] == (None, False) and rows["a/b/c/y.txt"].stated_in == "a/b"
 
 
+MIT_FILE = """MIT License
+
+Copyright (c) 2021 Jo Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+LGPL_HEADER = """/* frob.c - frobs things
+ * Copyright (C) 2009 Jo Example
+ *
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * Lesser General Public License for more details.
+ */
+int main(void) { return 0; }
+"""
+
+
+def test_standard_licence_files_and_headers(spark):
+    """The usual wording, with made-up owners."""
+    gpl = LGPL_HEADER.replace("Lesser ", "").replace("version 2.1", "version 3").replace("library", "program")
+    files = [("m/LICENSE", MIT_FILE), ("m/src/a.py", "x = 1"), ("t/LICENSE", "MIT License"), ("t/a.py", ""), ("l.c", LGPL_HEADER), ("g.c", gpl),
+             ("s.py", "#!/usr/bin/python\n# SPDX-License-Identifier: Apache-2.0\nx = 1"), ("u.py", "# SPDX-License-Identifier: EPL-2.0\nx = 1")]
+    rows = licences.file_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {
+        "m/LICENSE": "MIT", "m/src/a.py": "MIT", "t/LICENSE": "MIT", "t/a.py": "MIT", "l.c": "LGPL-2.1", "g.c": "GPL-3.0", "s.py": "Apache-2.0", "u.py": None,
+    }
+
+
 def test_a_mix_keeps_to_its_targets(spark):
     rng = random.Random(5)
     docs = [(i, "w " * rng.randrange(300), rng.choice(["a", "a", "a", "b", "c", None]), 0) for i in range(300)] + [(900, None, "b", 0), (901, "", "empty", 0)]
