@@ -83,6 +83,18 @@ def test_near_copies(spark, texts, length):
         assert (rows[i].n_shingles, rows[i].component_id, rows[i].kept) == (len(sets[i]), group[i], i == group[i])
 
 
+def test_pairs_in_a_crowd_on_one_template(spark):
+    """Texts of one template are 0.78 similar, and each has one partner at 0.81 or more."""
+    rng = random.Random(9)
+    new = lambda n: [f"w{rng.getrandbits(60)}" for _ in range(n)]
+    template, texts = new(876), []
+    for i in range(150):
+        pair = new(24)
+        texts += [(2 * i + k, " ".join(template + pair + new(100))) for k in (0, 1)]
+    rows = near_dedup.near_duplicate_groups(documents(spark, texts), 1).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(300)}
+
+
 def test_estimates_are_close():
     rng = np.random.default_rng(2)
     for share in (0.2, 0.5, 0.9):
