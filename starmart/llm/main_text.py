@@ -4,7 +4,8 @@ Pages of one host share a template. Their element trees are aligned by simple tr
 and merged into a wrapper, a tree that knows for each node whether its text stays the same
 from page to page (template) or varies (a slot), and how much of it is link text. A page's
 own tree is then aligned with its host's wrapper: template nodes and slots full of links go,
-as do elements that name themselves as menus, adverts, notices and the like.
+as do elements that name themselves as menus, adverts, notices and the like, unless they hold
+most of the text that is left.
 
 Every task merges its own pages into one wrapper for each host, and these are merged in two
 steps, so no task sees all pages of a large host.
@@ -58,12 +59,12 @@ KEPT, LINKS, TEMPLATE = range(3)
 class Element:
     """An element with its texts and child elements in order. Inline markup leaves no element."""
 
-    __slots__ = ("tag", "label", "noise", "items", "links")
+    __slots__ = ("tag", "label", "noise", "items", "links", "weight")
 
     def __init__(self, tag: str, label: str = "", noise: bool = False):
         self.tag, self.label, self.noise = tag, label or tag, noise
         self.items: list[Any] = []
-        self.links = 0
+        self.links = self.weight = 0
 
     def runs(self) -> list[list[Element]]:
         """Child elements, with neighbours of one label that hold no elements taken together."""
@@ -245,6 +246,23 @@ def _apply(node: tuple | None, skeleton: tuple) -> tuple:
     return (node[1], tuple(_apply(None if i is None else node[2][i], skeleton[1][j]) for i, j in pairs if j is not None))
 
 
+def _weigh(element: Element, verdict: tuple) -> int:
+    """Sets and returns the characters that are neither template nor links."""
+    if verdict[0] != TEMPLATE:
+        own = sum(len(x.strip()) for x in element.items if isinstance(x, str)) - element.links
+        element.weight = max(0, own) + sum(_weigh(x, v) for run, v in zip(element.runs(), verdict[1]) for x in run)
+    return element.weight
+
+
+def _unmark(root: Element) -> None:
+    """Layout may be named after its parts ('has-sidebar') or be a form around the whole page:
+    an element with most of the page's own text is no boilerplate, whatever its name or tag."""
+    element: Element | None = root
+    while element:
+        element.noise = False
+        element = next((x for x in element.items if isinstance(x, Element) and 2 * x.weight > root.weight), None)
+
+
 def _articles(element: Element, tag: str) -> bool:
     """Whether the page marks its article with ``tag``."""
     return any(
@@ -281,8 +299,10 @@ def _blocks(element: Element, verdict: tuple, within: str | None, inside: bool =
 def page_text(html: str, wrapper: str) -> str:
     """The text of a page's article: blocks joined by an empty line, white space as one space."""
     root = parse(html)
-    within = next((tag for tag in ("article", "main") if _articles(root, tag)), None)
     verdict = _verdicts(wrapper, _skeleton_of(root))
+    _weigh(root, verdict)
+    _unmark(root)
+    within = next((tag for tag in ("article", "main") if _articles(root, tag)), None)
     blocks = (" ".join(b.split()) for b in _blocks(root, verdict, within))
     return "\n\n".join(b for b in blocks if b)
 

@@ -73,6 +73,14 @@ def test_page_texts(spark):
     assert (rows[20].text, rows[21].text, rows[22].text, rows[22].n_chars) == ("One\n\ntwo", "", "plain text", 10)
 
 
+@pytest.mark.parametrize("start", ["<div class='content has-sidebar'>", "<article class='post comments-open'>", "<form action=/><div>"])
+def test_layout_named_after_its_parts_keeps_the_article(spark, start):
+    rest = "<div class=sidebar>Ads</div><nav><a href=/>Home</a></nav>"
+    pages = [page(i, f"{start}<h1>Title {i}</h1><p>A long enough text {i}</p>{rest}") for i in range(6)]
+    rows = main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string, text string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Title {i}\n\nA long enough text {i}" for i in range(6)}
+
+
 def test_tree_matching_counts_pairs_in_order():
     tree = lambda label, *children: (label, children)
     a, b = tree("r", tree("p"), tree("d", tree("p")), tree("q")), tree("r", tree("d", tree("p")), tree("p"), tree("q"))
