@@ -7,6 +7,9 @@ own tree is then aligned with its host's wrapper: template nodes and slots full
 as do elements that name themselves as menus, adverts, notices and the like, unless they hold
 most of the text that is left.
 
+Class names and ids tell elements apart only if a good part of the host's pages have them, so
+a wrapper stays as small as the template even where every heading has an id of its own.
+
 Every task merges its own pages into one wrapper for each host, and these are merged in two
 steps, so no task sees all pages of a large host.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -53,6 +57,7 @@ FLOW = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
 
 MIN_PAGES = 5  # pages on which a text must stay the same to count as template
 MAX_LINK_SHARE = 0.5
+LABEL_PAGES, LABEL_SHARE = 2, 0.05  # a host's pages, at least, that have a name that counts
 KEPT, LINKS, TEMPLATE = range(3)
 
 
@@ -158,6 +163,25 @@ def parse(html: str) -> Element:
     return builder.root
 
 
+def _names(element: Element) -> Iterator[str]:
+    """The labels in a tree that are more than a tag."""
+    for x in element.items:
+        if isinstance(x, Element):
+            if x.label != x.tag:
+                yield x.label
+            yield from _names(x)
+
+
+def _relabel(element: Element, known: frozenset[str]) -> Element:
+    """The tree with the tag alone as label where the label is not in ``known``."""
+    for x in element.items:
+        if isinstance(x, Element):
+            if x.label not in known:
+                x.label = x.tag
+            _relabel(x, known)
+    return element
+
+
 # A wrapper node: [label, pages, text digest (0: it varies), characters, link characters, children].
 Node = list[Any]
 
@@ -234,6 +258,17 @@ def _judged(wrapper: str) -> tuple:
     return judged(json.loads(wrapper))
 
 
+@lru_cache(maxsize=2_000)
+def _labels(wrapper: str) -> frozenset[str]:
+    """All labels of a wrapper."""
+    found, left = set(), [_judged(wrapper)]
+    while left:
+        label, _, children = left.pop()
+        found.add(label)
+        left += children
+    return frozenset(found)
+
+
 def _plain(node: tuple) -> tuple:
     return (node[0], tuple(map(_plain, node[2])))
 
@@ -298,7 +333,7 @@ def _blocks(element: Element, verdict: tuple, within: str | None, inside: bool =
 
 def page_text(html: str, wrapper: str) -> str:
     """The text of a page's article: blocks joined by an empty line, white space as one space."""
-    root = parse(html)
+    root = _relabel(parse(html), _labels(wrapper))
     verdict = _verdicts(wrapper, _skeleton_of(root))
     _weigh(root, verdict)
     _unmark(root)
@@ -311,11 +346,23 @@ def _skeleton_of(element: Element) -> tuple:
     return (element.label, tuple(_skeleton_of(run[0]) for run in element.runs()))
 
 
+def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """host, label and the number of pages that have it; the empty label counts all pages."""
+    for batch in batches:
+        counts: Counter[tuple[str, str]] = Counter()
+        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts.update((host, label) for label in {"", *_names(parse(html or ""))})
+        hosts, labels = zip(*counts) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(labels, pa.string()), pa.array(counts.values(), pa.int64())], ["host", "label", "n"]
+        )
+
+
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[str, Node] = {}
     for batch in batches:
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            page = page_wrapper([parse(html or "")])
+        for host, html, labels in zip(*(c.to_pylist() for c in batch.columns)):
+            page = page_wrapper([_relabel(parse(html or ""), frozenset(labels))])
             known[host] = merge(known[host], page) if host in known else page
     texts = [json.dumps(w, separators=(",", ":")) for w in known.values()]
     yield pa.RecordBatch.from_arrays([pa.array(known, pa.string()), pa.array(texts, pa.string())], ["host", "wrapper"])
@@ -330,7 +377,12 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """host and wrapper (JSON) of every host in ``pages`` (host, html)."""
-    parts = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string")
+    counts = pages.select("host", "html").mapInArrow(_label_counts, "host string, label string, n long")
+    counts = stored(counts.groupBy("host", "label").agg(F.sum("n").alias("n")), "labels")
+    whole = counts.where("label = ''").select("host", F.col("n").alias("pages"))
+    usual = (F.col("label") != "") & (F.col("n") >= F.greatest(F.lit(LABEL_PAGES), F.col("pages") * LABEL_SHARE))
+    labels = counts.join(whole, "host").groupBy("host").agg(F.collect_list(F.when(usual, F.col("label"))).alias("labels"))
+    parts = pages.join(labels, "host").select("host", "html", "labels").mapInArrow(_partial_wrappers, "host string, wrapper string")
     some = parts.withColumn("part", F.spark_partition_id() % 64).groupBy("host", "part").applyInPandas(_merged, "host string, wrapper string")
     return some.groupBy("host").applyInPandas(_merged, "host string, wrapper string")
 

@@ -81,6 +81,13 @@ def test_layout_named_after_its_parts_keeps_the_article(spark, start):
     assert {r.page_id: r.text for r in rows} == {i: f"Title {i}\n\nA long enough text {i}" for i in range(6)}
 
 
+def test_wrappers_do_not_grow_with_ids_of_single_pages(spark):
+    name = lambda i, k: "".join(chr(97 + int(c)) for c in f"{i}{k}")
+    pages = [("h", "<div class=body>" + "".join(f"<h2 id='on-{name(i, k)}'>T{i}</h2><p>text {i} {k}</p>" for k in range(5)) + "</div>") for i in range(30)]
+    (row,) = main_text.host_wrappers(spark.createDataFrame(pages, "host string, html string")).collect()
+    assert row.wrapper.count('"h2') == 5 and '"div.body"' in row.wrapper and "on-" not in row.wrapper
+
+
 def test_tree_matching_counts_pairs_in_order():
     tree = lambda label, *children: (label, children)
     a, b = tree("r", tree("p"), tree("d", tree("p")), tree("q")), tree("r", tree("d", tree("p")), tree("p"), tree("q"))
