@@ -117,8 +117,11 @@ def test_suffixes_in_order():
         assert repeats.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages(spark, texts):
-    rows = {r.doc_id: r for r in repeats.without_repeats(documents(spark, texts)).collect()}
+@pytest.mark.parametrize("most", [repeats.MOST, 2])
+def test_repeated_passages(spark, texts, most):
+    rng = random.Random(7)
+    texts = [*texts, *((i, f"{words(rng, 9)} All rights reserved by Example. {i % 3} and some more words {words(rng, 9)}") for i in range(60, 90))]
+    rows = {r.doc_id: r for r in repeats.without_repeats(documents(spark, texts), most=most).collect()}
     first = {}
     for i, t in sorted(texts):
         data = (t or "").encode()
