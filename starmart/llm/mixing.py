@@ -84,6 +84,18 @@ def _streams(documents: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _needed(sources: DataFrame, words: float, block_words: int) -> DataFrame:
+    """``sources`` with slots: how long the schedule runs until a source has a slot for each of its blocks.
+
+    The largest gap between n points of the golden ratio is below 1.9 / n, so a source with
+    that share of the mix gets a slot in any n in a row. Over many slots its count is off by
+    no more than a few and the logarithm of their number.
+    """
+    blocks = F.ceil(F.col("target") / block_words) + 1
+    off = 4 + 0.7 * math.log(2 + 2 * words)
+    return sources.withColumn("slots", F.ceil(F.least(blocks * 1.9, blocks + off) * words / F.col("target")))
+
+
 def _slots(sources: DataFrame, slots: int) -> DataFrame:
     """slot, source_no and block: the rank of the slot among those of its source."""
     spark = sources.sparkSession
@@ -93,7 +105,7 @@ def _slots(sources: DataFrame, slots: int) -> DataFrame:
         sources.where("target > 0").withColumn("share", share).withColumn("high", high)
         .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
         .withColumn("high", F.when(F.lead("high").over(Window.orderBy("source_no")).isNull(), F.lit(1.0)).otherwise(F.col("high")))
-        .select("source_no", "low", "high", F.explode(F.sequence(
+        .select("source_no", "low", "high", "slots", F.explode(F.sequence(
             F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))).alias("cell"))
     )
     far = F.col("slot") / (1 << 20)
@@ -101,7 +113,7 @@ def _slots(sources: DataFrame, slots: int) -> DataFrame:
     placed = (
         spark.range(slots).withColumnRenamed("id", "slot").withColumn("point", point)
         .withColumn("cell", F.floor(F.col("point") * CELLS))
-        .join(spans, "cell").where("point >= low and point < high")
+        .join(spans, "cell").where("point >= low and point < high and slot < slots")
         .select("slot", "source_no", F.floor(F.col("slot") / SLOTS_PER_CHUNK).alias("chunk"))
     )
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,9 +143,8 @@ def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.
     documents = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "source_no", "size")
 
     words = sources.agg(F.sum("target")).first()[0] or 0.0
-    # A few more slots than words ask for: a source reaches its target even where the
-    # points fall slightly unevenly.
-    slots = _slots(sources, math.ceil(words / block_words * 1.01) + 64 if words else 0)
+    needed = _needed(sources.where("target > 0"), words, block_words)
+    slots = _slots(needed, needed.agg(F.max("slots")).first()[0] or 0)
     copies = (
         _streams(documents, seed).join(sources.select("source_no", "source_size", "target"), "source_no")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))))

@@ -177,6 +177,14 @@ def test_a_mix_keeps_to_its_targets(spark):
     assert mixing.document_shares(df.limit(0)).count() == 0
 
 
+def test_the_smallest_sources_reach_their_targets(spark):
+    docs = [(i, "w " * 5000, "large") for i in range(400)] + [(1000 + i, "w " * (11 + i), f"small {i:02}") for i in range(40)]
+    rows = mixing.document_shares(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    small = [r for r in rows if r.doc_id >= 1000]
+    assert len(small) == 40 and all(r.taken == round(r.target) for r in small)
+    assert sum(r.taken for r in rows if r.doc_id < 1000) == round(next(r.target for r in rows if r.doc_id < 1000))
+
+
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(6)
     insults = ["blorgface", "snivelwort", "grumblat"]  # made-up insults
