@@ -81,11 +81,12 @@ def with_songplay_id(facts: DataFrame, first_id: int = 0) -> DataFrame:
     """Give every fact a distinct bigint id, all of them >= ``first_id``.
 
     Ids are unique but not dense: ``monotonically_increasing_id`` encodes the partition in
-    its upper bits, so no single task has to number all rows. A retried task renumbers
-    only its own partition, which keeps ids unique.
+    its upper bits, so no single task has to number all rows. Each partition is sorted first,
+    so that a task that is run again gives every fact the id it had before, in whatever order
+    its rows arrive.
     """
     ids = F.monotonically_increasing_id() + F.lit(int(first_id))
-    return facts.select(ids.alias("songplay_id"), *FACT_KEY)
+    return facts.sortWithinPartitions(*FACT_KEY).select(ids.alias("songplay_id"), *FACT_KEY)
 
 
 def fact_songplay(events: DataFrame, songs: DataFrame, plays_only: bool = False, first_id: int = 0) -> DataFrame:

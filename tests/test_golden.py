@@ -89,7 +89,7 @@ def test_salted_join_equals_plain_join(spark):
     # made-up rows: key 'h' holds most of the big side and has two partners
     big = spark.createDataFrame([("h", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int")
     small = spark.createDataFrame([("h", "x"), ("h", "y"), ("a", "z"), (None, "n")], "key string, w string")
-    assert [r.k for r in hot_keys(big, ["k"], 0.2).collect()] == ["h"]
+    assert hot_keys(big, ["k"], 0.2) == [r[0] for r in big.where("k = 'h'").select(F.xxhash64("k")).distinct().collect()]
     for how in ("inner", "left"):
         got = sorted(map(tuple, salted_join(big, small, ["k"], ["key"], how, share=0.2, buckets=8).collect()), key=repr)
         want = sorted(map(tuple, big.join(small, big["k"] == small["key"], how).collect()), key=repr)

@@ -40,3 +40,22 @@ def test_distinct_builds_combine_map_side(spark):
     plan = executed_plan(jobs.dim_users(spark, data_dir("sf0.001")))
     # a partial aggregate below the shuffle and a final one above it
     assert plan.count("HashAggregate") >= 2 and "Exchange" in plan
+
+
+def test_salted_joins_read_their_large_side_once(spark):
+    plan = lambda job: job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    for job in (jobs.fact_songplay, jobs.top_songs):
+        assert sum("Relation" in line and "userAgent" in line for line in plan(job)) == 1
+    # the facts of a star join are kept in the work folder first, and scanned from there
+    assert sum("LogicalRDD" in line and "songplay_id" in line for line in plan(jobs.star_join_wide)) == 1
+
+
+def test_fact_ids_do_not_depend_on_the_order_of_arrival(spark):
+    from starmart.operators import star
+
+    d = data_dir("sf0.001")
+    facts = star.fact_rows(jobs.staged_events(spark, d), jobs.staged_songs(spark, d))
+    one = facts.orderBy("start_time").coalesce(1)
+    other = facts.orderBy("user_agent", "session_id").coalesce(1)
+    by_id = lambda df: sorted(map(tuple, star.with_songplay_id(df).collect()), key=repr)
+    assert by_id(one) == by_id(other)
