@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, exact_dedup, main_text, mixing, near_dedup, neighbours, repeats, toxicity
+from starmart.llm import bpe, exact_dedup, filter_audit, fingerprints, main_text, mixing, near_dedup, neighbours, repeats, spelling, toxicity
 from starmart.sources.tables import read_source
 
 
@@ -53,3 +53,18 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones have."""
     return repeats.without_repeats(read_source(spark, root, "documents")).drop("kept")
+
+
+def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, and how alike they are."""
+    return fingerprints.edit_resistance(read_source(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every longer word of the documents with the usual spelling that it is a variant of."""
+    return spelling.spelling_forms(spelling.slipped_words(read_source(spark, root, "documents")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five corpus filters removes, for every source and order of the filters."""
+    return filter_audit.filter_interactions(read_source(spark, root, "documents"), read_source(spark, root, "labels"))
