@@ -30,6 +30,16 @@ def start_time(ts_ms: Column | str) -> Column:
     return F.timestamp_add("SECOND", epoch_ms_to_seconds(ts_ms), _epoch_ntz())
 
 
+def last_ms_of_second(t: Column | str) -> Column:
+    """Epoch milliseconds of the last instant in the second of a timestamp_ntz.
+
+    Computed from the date and the clock time, so no time zone is involved.
+    """
+    t = _col(t)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return seconds * 1000 + 999
+
+
 def event_date(ts_ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond time."""
     return F.to_date(start_time(ts_ms))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.timeparts import start_time
+from starmart.functions.timeparts import last_ms_of_second, start_time
 from starmart.operators.keys import asc_nulls_last, first_per_key
+from starmart.operators.sequences import as_of, with_next_time, with_previous
+from starmart.operators.star import FACT_KEY
 
 VERSION = ["first_name", "last_name", "gender", "level"]
 
@@ -48,10 +50,59 @@ def users_history(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).withColumnsRenamed(names)
     order = [f for c in VERSION for f in asc_nulls_last(F.col(c))]
     versions = first_per_key(rows, ["user_id", "ts"], order, VERSION).withColumn("version", F.struct(*VERSION))
-    by_time = Window.partitionBy("user_id").orderBy("ts")
-    changes = versions.withColumn("before", F.lag("version").over(by_time)).where(~F.col("version").eqNullSafe(F.col("before")))
-    until = F.lead("ts").over(by_time)
-    return changes.select("user_id", *VERSION, F.col("ts").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"))
+    changes = with_previous(versions, ["user_id"], "ts", "version", "before").where(~F.col("version").eqNullSafe(F.col("before")))
+    periods = with_next_time(changes, ["user_id"], "ts", "valid_to")
+    return periods.select("user_id", *VERSION, F.col("ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def with_user_versions(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fact with the attributes that its user had in ``history`` at the end of its second.
+
+    Facts without user or time are left out. The user's level of that time is ``user_level``;
+    ``level`` stays that of the fact.
+    """
+    timed = fact.dropna(subset=["user_id", "start_time"]).withColumn("_at", last_ms_of_second("start_time"))
+    found = as_of(timed, history, ["user_id"], "_at", "valid_from", "_user").where("_user is not null")
+    user = [F.col(f"_user.{c}") for c in ("first_name", "last_name", "gender")]
+    return found.select("songplay_id", *FACT_KEY, *user, F.col("_user.level").alias("user_level"), "_user.valid_from", "_user.valid_to")
+
+
+def skipped_songs(events: DataFrame, part: float = 0.5, n: int = 10) -> DataFrame:
+    """The ``n`` songs most often followed by another play before ``part`` of their length has passed.
+
+    The next play is the user's next one in the same session, at a later time. Repeated records
+    count once. A song without a length, or the last one of a session, is not skipped.
+    """
+    session = ["userId", "sessionId"]
+    plays = events.where("page = 'NextSong'").select(*session, "ts", "song", "artist", "length").dropna(subset=["userId", "ts"]).distinct()
+    timed = with_next_time(plays, session, "ts", "next_ts")
+    early = ~F.isnan("length") & (F.col("next_ts") - F.col("ts") < F.col("length") * 1000 * part)
+    counts = timed.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"), F.count_if(early).alias("skips")).where("skips > 0")
+    order = [F.desc("skips"), F.asc_nulls_first("song"), F.asc_nulls_first("artist")]
+    top = counts.orderBy(*order).limit(n)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "song", "artist", "plays", "skips", (F.col("skips") / F.col("plays")).alias("skip_rate")
+    )
+
+
+def unusual_listeners(fact: DataFrame, times: float = 5) -> DataFrame:
+    """Users who play far more songs in a day than others of their level.
+
+    Far more is over the median of that day and level by more than ``times`` the spread, the
+    median distance from it, or ``times`` songs where the spread is 0. Medians are taken over
+    counts of equal values, which Spark combines before the shuffle, so a day's group may hold
+    any number of users.
+    """
+    group = [F.to_date("start_time").alias("date"), "level"]
+    plays = fact.dropna(subset=["user_id", "start_time"]).groupBy(*group, "user_id").agg(F.count(F.lit(1)).alias("plays"))
+    middle = lambda rows, c, name: rows.groupBy(F.col("date").alias("_date"), F.col("level").alias("_level")).agg(
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").cast("long").alias(name)
+    )
+    same = F.col("date").eqNullSafe(F.col("_date")) & F.col("level").eqNullSafe(F.col("_level"))
+    typical = plays.join(middle(plays, "plays", "median_plays"), same).drop("_date", "_level")
+    typical = typical.join(middle(typical, "abs(plays - median_plays)", "spread"), same)
+    high = F.col("plays") > F.col("median_plays") + times * F.greatest("spread", F.lit(1))
+    return typical.where(high).select("date", "level", "user_id", "plays", "median_plays", "spread")
 
 
 def played_together(fact: DataFrame, n: int = 10) -> DataFrame:

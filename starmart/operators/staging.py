@@ -25,10 +25,10 @@ def _shape(raw: DataFrame, spec: TableSpec, truncate: bool, keep: tuple[str, ...
     return raw.select(*cols)
 
 
-def stage_events(raw: DataFrame, truncate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def stage_events(raw: DataFrame, truncate: bool = True, keep: tuple[str, ...] = (), spec: TableSpec = STAGING_EVENTS) -> DataFrame:
     """Raw log rows (``userId`` as text) to staged events, one row per input row."""
-    typed = raw.withColumn("userId", strict_int_text(F.col("userId").cast("string"), STAGING_EVENTS.column("userId").dtype, "userId"))
-    return _shape(typed, STAGING_EVENTS, truncate, keep)
+    typed = raw.withColumn("userId", strict_int_text(F.col("userId").cast("string"), spec.column("userId").dtype, "userId"))
+    return _shape(typed, spec, truncate, keep)
 
 
 def stage_songs(raw: DataFrame, truncate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:

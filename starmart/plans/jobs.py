@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, insights, joins, keys, quality, reports, star
+from starmart.operators import approx, insights, joins, keys, misspelt, quality, reports, star
 from starmart.operators.staging import stage_events, stage_songs
-from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from starmart.schemas import PLAYER_EVENTS, STAGING_EVENTS, STAGING_SONGS
 from starmart.session import work_root
-from starmart.sources.tables import raw_log, raw_songs
+from starmart.sources.tables import PLAYER_LOG, raw_log, raw_songs
 
 
 HOT_SHARE = 0.05  # a user, song or artist with more of all facts is joined by several tasks
@@ -26,6 +26,10 @@ def staged_events(spark: SparkSession, root: str) -> DataFrame:
     return stage_events(raw_log(spark, root))
 
 
+def staged_player_events(spark: SparkSession, root: str) -> DataFrame:
+    return stage_events(raw_log(spark, root, PLAYER_LOG), spec=PLAYER_EVENTS)
+
+
 def staged_songs(spark: SparkSession, root: str) -> DataFrame:
     return stage_songs(raw_songs(spark, root))
 
@@ -327,3 +331,19 @@ def ambiguous_song_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_location_coverage(spark: SparkSession, root: str) -> DataFrame:
     return insights.location_coverage(star.dim_artists(staged_songs(spark, root)))
+
+
+def fact_with_user_versions(spark: SparkSession, root: str) -> DataFrame:
+    return insights.with_user_versions(_fact(spark, root), dim_users_history(spark, root))
+
+
+def skipped_songs_top(spark: SparkSession, root: str) -> DataFrame:
+    return insights.skipped_songs(staged_player_events(spark, root))
+
+
+def misspelt_song_matches(spark: SparkSession, root: str) -> DataFrame:
+    return misspelt.misspelt_matches(staged_player_events(spark, root), staged_songs(spark, root))
+
+
+def unusual_listeners_daily(spark: SparkSession, root: str) -> DataFrame:
+    return insights.unusual_listeners(_fact(spark, root))

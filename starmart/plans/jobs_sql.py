@@ -350,3 +350,28 @@ FROM (SELECT unnest(['location', 'position', 'either']) AS attribute, unnest([a,
         FROM dim_artists GROUP BY artist_id))
 GROUP BY attribute
 """)
+FACT_WITH_USER_VERSIONS_SQL = _q("""
+SELECT start_time, fact.user_id, fact.level, song_id, artist_id, session_id, location, user_agent,
+       h.first_name, h.last_name, h.gender, h.level AS user_level, valid_from, valid_to
+FROM fact JOIN (""" + DIM_USERS_HISTORY_SQL[DIM_USERS_HISTORY_SQL.index("SELECT user_id, first_name, last_name, gender, level, ts AS valid_from"):] + """) h
+  ON fact.user_id = h.user_id AND valid_from <= epoch_ms(start_time) + 999 AND coalesce(valid_to > epoch_ms(start_time) + 999, true)
+""")
+SKIPPED_SONGS_TOP_SQL = f"""
+WITH play AS (SELECT DISTINCT * FROM (
+       SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, sessionId, ts, {_cut('song', 50)} AS song, {_cut('artist', 50)} AS artist, length
+       FROM player_log WHERE page = 'NextSong' AND ts IS NOT NULL) WHERE user_id IS NOT NULL),
+next AS (SELECT *, (SELECT min(ts) FROM play n WHERE n.user_id = p.user_id AND n.sessionId = p.sessionId AND n.ts > p.ts) AS next_ts FROM play p)
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, song, artist, plays, skips, skips / plays AS skip_rate FROM (
+  SELECT song, artist, count(*) AS plays, count(*) FILTER (WHERE NOT isnan(length) AND next_ts - ts < length * 500) AS skips FROM next GROUP BY ALL)
+WHERE skips > 0 WINDOW w AS (ORDER BY skips DESC, song NULLS FIRST, artist NULLS FIRST) ORDER BY 1 LIMIT 10
+"""
+UNUSUAL_LISTENERS_DAILY_SQL = _q("""
+SELECT date, level, user_id, plays, median_plays, spread FROM (
+  SELECT *, quantile_disc(abs(plays - median_plays), 0.5) OVER g AS spread FROM (
+    SELECT *, quantile_disc(plays, 0.5) OVER g AS median_plays FROM (
+      SELECT CAST(start_time AS DATE) AS date, level, user_id, count(*) AS plays
+      FROM fact WHERE user_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL)
+    WINDOW g AS (PARTITION BY date, level))
+  WINDOW g AS (PARTITION BY date, level))
+WHERE plays > median_plays + 5 * greatest(spread, 1)
+""")

@@ -7,7 +7,7 @@ their output columns in spec order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -79,6 +79,12 @@ STAGING_EVENTS = TableSpec(
     ),
 )
 
+# Events of the newer player, whose session ids are wider.
+PLAYER_EVENTS = replace(
+    STAGING_EVENTS, name="player_events", columns=tuple(replace(c, dtype=L) if c.name == "sessionId" else c for c in STAGING_EVENTS.columns)
+)
+
+
 # Song landing table; keys of a catalog file bind to these names.
 STAGING_SONGS = TableSpec(
     "staging_songs",
