@@ -77,16 +77,24 @@ def fact_rows(events: DataFrame, songs: DataFrame, plays_only: bool = False) ->
     return joined.select(*FACT_KEY).distinct()
 
 
-def with_songplay_id(facts: DataFrame, first_id: int = 0) -> DataFrame:
-    """Give every fact a distinct bigint id, all of them >= ``first_id``.
+# Ids that one load can use, and the partitions and rows in each that they allow for.
+ID_WIDTH = 1 << 43
+ID_PARTITIONS = 1 << 17
 
-    Ids are unique but not dense: ``monotonically_increasing_id`` encodes the partition in
-    its upper bits, so no single task has to number all rows. Each partition is sorted first,
-    so that a task that is run again gives every fact the id it had before, in whatever order
-    its rows arrive.
+
+def with_songplay_id(facts: DataFrame, first_id: int = 0, width: int = ID_WIDTH) -> DataFrame:
+    """Give every fact a distinct bigint id, from ``first_id`` to less than ``first_id + width``.
+
+    Each partition numbers its own rows, in steps of ``ID_PARTITIONS`` from its own number, so
+    no single task has to number all. It is sorted first, so that a task that is run again
+    gives every fact the id it had before, in whatever order its rows arrive. Ids are not dense.
+    More rows than fit into ``width`` are an error, never a repeated id.
     """
-    ids = F.monotonically_increasing_id() + F.lit(int(first_id))
-    return facts.sortWithinPartitions(*FACT_KEY).select(ids.alias("songplay_id"), *FACT_KEY)
+    numbered = facts.sortWithinPartitions(*FACT_KEY).withColumn("_n", F.monotonically_increasing_id())
+    partition, row = F.shiftright("_n", 33), F.col("_n").bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (partition < ID_PARTITIONS) & (row < width // ID_PARTITIONS)
+    own_id = F.when(fits, row * ID_PARTITIONS + partition + int(first_id)).otherwise(F.raise_error(F.lit("more facts than reserved ids")).cast("long"))
+    return numbered.select(own_id.alias("songplay_id"), *FACT_KEY)
 
 
 def fact_songplay(events: DataFrame, songs: DataFrame, plays_only: bool = False, first_id: int = 0) -> DataFrame:

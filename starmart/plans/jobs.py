@@ -34,8 +34,13 @@ def staged_songs(spark: SparkSession, root: str) -> DataFrame:
     return stage_songs(raw_songs(spark, root))
 
 
+def fact_rows(spark: SparkSession, root: str, plays_only: bool = False) -> DataFrame:
+    """The facts without ids, which depend on what is stored already."""
+    return star.fact_rows(staged_events(spark, root), staged_songs(spark, root), plays_only)
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return star.fact_songplay(staged_events(spark, root), staged_songs(spark, root))
+    return star.with_songplay_id(fact_rows(spark, root))
 
 
 def _kept_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +60,7 @@ def fact_songplay(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_plays_only(spark: SparkSession, root: str) -> DataFrame:
     """Song-play facts from events whose page is NextSong only."""
-    return star.fact_songplay(staged_events(spark, root), staged_songs(spark, root), plays_only=True)
+    return star.with_songplay_id(fact_rows(spark, root, plays_only=True))
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +80,7 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_time_plays_only(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_time_plays_only(star.fact_rows(staged_events(spark, root), staged_songs(spark, root)))
+    return star.dim_time_plays_only(fact_rows(spark, root))
 
 
 # ---- one row per key -------------------------------------------------------------------------

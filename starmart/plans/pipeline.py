@@ -14,11 +14,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
+from pyspark.sql import Column as Expression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.timeparts import start_time
 from starmart.operators import star
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Column, TableSpec
@@ -95,19 +98,14 @@ def build_star(
 ) -> DataFrame:
     """Append the fact table and the four dimensions, in that order, from staged rows.
 
-    By default the builds read the whole staging tables. ``songplay_id`` continues after the
-    largest id already stored, so ids stay unique across appends.
+    By default the builds read the whole staging tables. ``songplay_id`` comes from a range of
+    ids reserved above all stored ones, so ids stay unique across appends.
     """
     wh = run.wh
     ev = events if events is not None else wh.scan(STAGING_EVENTS.name)
     sg = songs if songs is not None else wh.scan(STAGING_SONGS.name)
 
-    def fact() -> DataFrame:
-        stored_max = wh.stored_max_id("fact_songplay", ID_COLUMN)
-        first = 0 if stored_max is None else int(stored_max) + 1
-        return star.fact_songplay(ev, sg, plays_only=plays_only, first_id=first)
-
-    run.step("fact_songplay", fact)
+    run.step("fact_songplay", lambda: star.fact_songplay(ev, sg, plays_only, wh.reserve_ids("fact_songplay")))
     run.step("dim_users", lambda: star.dim_users(ev))
     run.step("dim_songs", lambda: star.dim_songs(sg))
     run.step("dim_artists", lambda: star.dim_artists(sg))
@@ -168,6 +166,63 @@ def append_log_day(wh: Warehouse, day_prefix: str, log_paths: Sequence[str], run
     return run.loaded_rows("fact_songplay")
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that ``stored`` lacks, comparing all their columns, nulls equal to nulls."""
+    same = reduce(Expression.__and__, [rows[c].eqNullSafe(stored[c]) for c in rows.columns])
+    return rows.join(stored, same, "left_anti")
+
+
+def append_events(wh: Warehouse, events: DataFrame, run_id: str | None = None, id_width: int = star.ID_WIDTH) -> Run:
+    """Stage ``events`` and append the facts that they add to those stored.
+
+    Batch runs and the log stream (``starmart.streaming.queries.follow_log``) both load through
+    here, so they can take turns on the same tables, or run at the same time. A fact that an
+    earlier load has stored, as late and repeated records can yield, is not added again. To
+    tell, only the stored facts from the time of these events are read. Two loads of the same
+    facts at the same moment would both add them: give each log file to one of them.
+    """
+    run = Run(wh, run_id)
+    run.step(STAGING_EVENTS.name, lambda: events)
+
+    def facts() -> DataFrame:
+        staged = run.loaded_rows(STAGING_EVENTS.name)
+        time = start_time("ts")
+        span = staged.agg(F.min(time).alias("since"), F.max(time).alias("until"), F.count_if(time.isNull()).alias("untimed")).collect()[0]
+        stored = wh.scan("fact_songplay", since=span.since, until=span.until) if span.since else wh.scan("fact_songplay").limit(0)
+        if span.untimed:
+            stored = stored.unionByName(wh.scan_untimed("fact_songplay"))
+        new = _not_stored(star.fact_rows(staged, wh.scan(STAGING_SONGS.name)), stored)
+        return star.with_songplay_id(new, wh.reserve_ids("fact_songplay", id_width), id_width)
+
+    run.step("fact_songplay", facts)
+    return run
+
+
+def append_songs(wh: Warehouse, songs: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Stage catalog songs that arrived late and append what they add; return the new facts.
+
+    Only the new songs are matched, to all staged events: plays from before their song was known
+    become facts now. A new record of a known song may match plays that are stored already;
+    these are left out, and so are song and artist versions that the dimensions have.
+    """
+    run = Run(wh, run_id)
+    run.step(STAGING_SONGS.name, lambda: songs)
+    new = run.loaded_rows(STAGING_SONGS.name)
+
+    def facts() -> DataFrame:
+        ids = new.select(F.col("song_id").alias("_song"), F.col("artist_id").alias("_artist")).distinct()
+        stored = wh.scan("fact_songplay").join(
+            ids, F.col("song_id").eqNullSafe(F.col("_song")) & F.col("artist_id").eqNullSafe(F.col("_artist")), "left_semi"
+        )
+        rows = _not_stored(star.fact_rows(wh.scan(STAGING_EVENTS.name), new), stored)
+        return star.with_songplay_id(rows, wh.reserve_ids("fact_songplay"))
+
+    run.step("fact_songplay", facts)
+    run.step("dim_songs", lambda: _not_stored(star.dim_songs(new), wh.scan("dim_songs")))
+    run.step("dim_artists", lambda: _not_stored(star.dim_artists(new), wh.scan("dim_artists")))
+    return run.loaded_rows("fact_songplay")
+
+
 QUARANTINE = TableSpec(
     "load_quarantine",
     (Column("path", T.StringType()), Column("line_no", T.IntegerType()), Column("reason", T.StringType()), Column("feed", T.StringType())),
@@ -188,17 +243,35 @@ def quarantine_log_lines(run: Run, lines: DataFrame, log_paths: Sequence[str]) -
     return good
 
 
-def quarantine_song_files(run: Run, lines: DataFrame) -> DataFrame:
-    """Stage the good raw song files; write bad ones with their reason to a quarantine table."""
+def quarantine_song_files(run: Run, lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Stage the good raw song files; write bad ones with their reason to a quarantine table.
+
+    ``known`` are staged songs of an earlier drop, to be loaded together with them.
+    """
     from starmart.sources import quarantine as q
 
     good = q.good_song_files(lines)
     bad = q.rejected_song_files(lines)
     _write_quarantine(run, bad, "song")
-    run.step(STAGING_SONGS.name, lambda: good.select(*STAGING_SONGS.names))
+    songs = good.select(*STAGING_SONGS.names)
+    run.step(STAGING_SONGS.name, lambda: songs if known is None else songs.unionByName(known.select(*songs.columns)))
     return good
 
 
+def run_raw_drop(wh: Warehouse, lines: DataFrame, log_paths: Sequence[str], known_songs: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
+    """Load a raw drop of both feeds, some of it broken, and build the star from what is good.
+
+    ``lines`` holds the text of log and song files (path, line_no, line). Bad log lines and song
+    files are set aside with their reason and never stop the run. ``known_songs`` are staged
+    songs that the drop's plays may be of too. Returns each table's row count after the run.
+    """
+    run = Run(wh, run_id)
+    quarantine_log_lines(run, lines, log_paths)
+    quarantine_song_files(run, lines, known_songs)
+    build_star(run)
+    return table_counts(wh)
+
+
 def _write_quarantine(run: Run, bad: DataFrame, feed: str) -> None:
     """Keep the rejected rows as a step of the run, so a resumed run does not add them twice."""
     spec = replace(QUARANTINE, name=f"{QUARANTINE.name}_{feed}")

@@ -13,6 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import star
 from starmart.plans import jobs
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import SPECS
@@ -21,22 +22,25 @@ from starmart.session import work_root
 USERS_LATEST = replace(SPECS["dim_users"].with_layout("user_id"), name="dim_users_latest", key=("user_id",))
 
 
-def _store(spark: SparkSession, table: str, rows: DataFrame, wh: Warehouse | None, id_column: str | None = None) -> DataFrame:
+def _store(spark: SparkSession, table: str, rows: DataFrame, wh: Warehouse | None) -> DataFrame:
     if wh is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         wh = Warehouse(spark, f"star_{uuid.uuid4().hex[:12]}", f"{work_root(spark)}/warehouse", buckets)
     wh.specs.setdefault(USERS_LATEST.name, USERS_LATEST)
-    wh.append(table, rows, id_column=id_column)
+    ids = "songplay_id" if "songplay_id" in wh.spec(table).names else None
+    if ids:
+        rows = star.with_songplay_id(rows, wh.reserve_ids(table))
+    wh.append(table, rows, id_column=ids)
     return wh.scan(table)
 
 
 def fact_songplay(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
-    return _store(spark, "fact_songplay", jobs.fact_songplay(spark, root), wh, "songplay_id")
+    return _store(spark, "fact_songplay", jobs.fact_rows(spark, root), wh)
 
 
 def fact_plays_only(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Facts of song plays only, stored as ``fact_songplay``."""
-    return _store(spark, "fact_songplay", jobs.fact_plays_only(spark, root), wh, "songplay_id")
+    return _store(spark, "fact_songplay", jobs.fact_rows(spark, root, plays_only=True), wh)
 
 
 def dim_users(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:

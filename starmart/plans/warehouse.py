@@ -10,6 +10,13 @@ as a whole or not at all: what an interrupted one left behind is never read, and
 run writes a new load beside it. ``load_id`` is bookkeeping; ``scan`` returns only the spec's
 columns.
 
+The ledger also knows the span of time in each load, so a scan of some days leaves out the
+loads of all others. ``compact`` rewrites many loads as few, one for each slice of time, and
+swaps them by one entry in the ledger: readers see the same rows before, during and after.
+
+Generated ids come from ranges that are reserved before a load writes (``reserve_ids``), so
+loads that run at the same time, from batch or stream, never share an id.
+
 Tables live in one database whose folder is given by the caller (on a cluster, a shared
 location such as the folder named by spark.checkpoint.dir).
 """
@@ -17,16 +24,31 @@ location such as the folder named by spark.checkpoint.dir).
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 import uuid
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.star import ID_WIDTH
 from starmart.schemas import SPECS, TableSpec
 
 LOAD_COLUMN = "load_id"
 LEDGER = "etl_ledger"
+LEDGER_COLUMNS = (
+    f"run_id string, table_name string, {LOAD_COLUMN} string, committed_at timestamp_ntz, max_id bigint, dropped boolean, "
+    "replaced boolean, from_time timestamp_ntz, to_time timestamp_ntz, untimed boolean"
+)
+ID_RANGES = "etl_id_ranges"
+ID_RANGE_COLUMNS = "table_name string, first_id bigint, end_id bigint, owner string"
+
+
+def new_load_id() -> str:
+    return "load-" + uuid.uuid4().hex
 
 
 def _ddl_type(t: T.DataType) -> str:
@@ -50,6 +72,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.buckets = int(buckets)
         self.specs = dict(specs or SPECS)
+        self._own_loads: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.location}/{database}.db'")
 
     # ---- names and specs ----
@@ -76,10 +99,21 @@ class Warehouse:
         layout = ""
         if spec.bucket_by:
             layout = f" CLUSTERED BY (`{spec.bucket_by}`) SORTED BY (`{spec.sort_by or spec.bucket_by}`) INTO {self.buckets} BUCKETS"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}, `{LOAD_COLUMN}` STRING) "
-            f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`){layout}"
+        # Overwriting a partition is how a load writes its own: the job then works in a folder of its
+        # own, while appending jobs share one in the table's folder and remove each other's files.
+        definition = (
+            f"({cols}, `{LOAD_COLUMN}` STRING) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{LOAD_COLUMN}`){layout}"
         )
+        if self.exists(table):
+            return
+        try:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} {definition}")
+        except SparkRuntimeException as e:
+            if e.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            # An earlier session left its files, but no metastore that tells of them.
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} {definition} LOCATION '{self.table_path(table)}'")
+            self.spark.catalog.recoverPartitions(self.name(table))
 
     def drop_table(self, table: str) -> None:
         """Remove a table and its rows; nothing happens if it is absent."""
@@ -87,10 +121,8 @@ class Warehouse:
 
     def reset(self, tables: list[str]) -> None:
         """Drop the tables, then create them empty, and mark their recorded loads as dropped."""
-        for t in tables:
-            loads = [(None, t, load, _now(), None, True) for load in self.loads(t)]
-            if loads:
-                self.spark.createDataFrame(loads, self._ledger_schema()).write.insertInto(self.name(LEDGER))
+        known = self._recorded().where(F.col("table_name").isin(tables)).select("table_name", LOAD_COLUMN).collect()
+        self._enter({"table_name": r.table_name, LOAD_COLUMN: r[LOAD_COLUMN], "dropped": True} for r in known)
         for t in tables:
             self.drop_table(t)
         for t in tables:
@@ -110,11 +142,12 @@ class Warehouse:
         """
         spec = self.spec(table)
         self.create_table(table)
-        load_id = uuid.uuid4().hex
+        load_id = new_load_id()
         out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns], F.lit(load_id).alias(LOAD_COLUMN))
         if spec.bucket_by:
             out = out.hint("rebalance", self.buckets, spec.bucket_by)
-        out.write.insertInto(self.name(table))
+        self._own_loads.add(load_id)
+        out.write.insertInto(self.name(table), overwrite=True)
         return load_id
 
     def append(self, table: str, df: DataFrame, run_id: str | None = None, id_column: str | None = None) -> str:
@@ -123,42 +156,163 @@ class Warehouse:
         ``id_column`` names a column of generated ids, whose largest value is recorded too.
         """
         load_id = self.write_load(table, df)
-        max_id = self.load_max(table, load_id, id_column) if id_column else None
-        self.record_commit(run_id, table, load_id, max_id)
+        self._enter([{"run_id": run_id, **self._measured(table, [load_id], id_column)[0]}])
         return load_id
 
-    def loads(self, table: str) -> list[str]:
-        """The ids of the recorded loads of ``table``: one for each run or append."""
-        return [r[0] for r in self._recorded().where(F.col("table_name") == table).select(LOAD_COLUMN).collect()]
+    def loads(self, table: str, since: dt.datetime | None = None, until: dt.datetime | None = None) -> list[str]:
+        """The ids of the loads that hold the rows of ``table``, or those from ``since`` to ``until``."""
+        found = self._recorded().where((F.col("table_name") == table) & ~F.col("replaced"))
+        if since is not None:
+            found = found.where(F.col("to_time").isNull() & ~F.col("untimed") | (F.col("to_time") >= F.lit(since)))
+        if until is not None:
+            found = found.where(F.col("from_time").isNull() & ~F.col("untimed") | (F.col("from_time") <= F.lit(until)))
+        return [r[0] for r in found.select(LOAD_COLUMN).collect()]
+
+    # ---- generated ids ----
+
+    def reserve_ids(self, table: str, width: int = ID_WIDTH) -> int:
+        """The first of ``width`` ids that no other load uses, all above those stored.
+
+        A claim is written first, then all claims are read. Of two writers that claim the same
+        ids one at least sees the other's claim, and whoever does leaves its own unused and
+        tries again further on. So no lock is needed, and an interrupted load only skips ids.
+        """
+        skip = 0
+        while True:
+            end = self._claims(table).agg(F.max("end_id")).collect()[0][0]
+            stored = self.stored_max_id(table)
+            first = max(end or 0, 0 if stored is None else stored + 1) + skip * width
+            if self._claim(table, first, first + width):
+                return first
+            skip = random.randrange(16)
+
+    def _claim(self, table: str, first: int, end: int) -> bool:
+        """Claim a range of ids; whether it is free of other claims."""
+        owner = uuid.uuid4().hex
+        self._note(ID_RANGES, ID_RANGE_COLUMNS, [(table, first, end, owner)])
+        others = self._claims(table).where(F.col("owner") != owner)
+        return others.where((F.col("end_id") > first) & (F.col("first_id") < end)).isEmpty()
+
+    def _claims(self, table: str) -> DataFrame:
+        return self._noted(ID_RANGES, ID_RANGE_COLUMNS).where(F.col("table_name") == table)
+
+    def _note(self, log: str, columns: str, rows: list[tuple]) -> None:
+        """Add ``rows`` to a log of this warehouse all at once, as one file in a folder of its own."""
+        self.spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{self.table_path(log)}/entry={uuid.uuid4().hex}x")
+
+    def _noted(self, log: str, columns: str) -> DataFrame:
+        """All rows that any session has added to a log by now."""
+        try:
+            return self.spark.read.schema(f"{columns}, entry string").parquet(self.table_path(log)).drop("entry")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], columns)
+
+    # ---- maintenance ----
+
+    def compact(self, table: str, slices: int = 8, rows_per_task: int = 5_000_000, id_column: str | None = None) -> int:
+        """Rewrite the loads of ``table`` as few, and return how many were replaced.
+
+        A table with a time column gets one load for each of ``slices`` spans of time with about
+        equally many rows, and one for rows without a time. In each, rows lie in buckets by the
+        bucket column. So a scan of some days reads few loads, and a filter on the bucket column
+        one bucket of each. All rows stay as they are. Loads that others append meanwhile are
+        left for the next time. The replaced files are not read any more, but stay for readers
+        that have started (see ``remove_replaced``).
+        """
+        spec, old = self.spec(table), self.loads(table)
+        rows = self._current(table).where(F.col(LOAD_COLUMN).isin(old)).select(*spec.names)
+        n = rows.count() if len(old) > 1 else 0
+        if not n:
+            return 0
+        place, new = F.lit(0), [new_load_id()]
+        if spec.time:
+            seconds = F.unix_seconds(F.col(spec.time).cast("timestamp"))
+            shares = [i / slices for i in range(1, slices)]
+            bounds = sorted(set(rows.agg(F.percentile_approx(seconds, shares)).collect()[0][0] or []))
+            place = sum((F.when(seconds >= b, 1).otherwise(0) for b in bounds), F.lit(0))
+            place = F.when(seconds.isNull(), len(bounds) + 1).otherwise(place)
+            new = [new_load_id() for _ in range(len(bounds) + 2)]
+        bucket = F.pmod(F.hash(spec.bucket_by), F.lit(self.buckets)) if spec.bucket_by else F.lit(0)
+        # A hot key fills its bucket with rows that differ in other columns, by which it is cut further.
+        order = ["_place", "_bucket", *(c for c in spec.names if c != spec.bucket_by)][:5]
+        placed = rows.withColumns({"_place": place, "_bucket": bucket}).repartitionByRange(max(slices, math.ceil(n / rows_per_task)), *order)
+        self._own_loads.update(new)
+        placed.select(*spec.names, F.element_at(F.array(*map(F.lit, new)), F.col("_place") + 1).alias(LOAD_COLUMN)).write.insertInto(
+            self.name(table), overwrite=True
+        )
+        replaced = [{"table_name": table, LOAD_COLUMN: load, "replaced": True} for load in old]
+        self._enter([e for e in self._measured(table, new, id_column) if e["found"]] + replaced)
+        return len(old)
+
+    def replaced_loads(self, table: str) -> list[str]:
+        """The loads whose rows a compaction has written anew."""
+        return [r[0] for r in self._recorded().where((F.col("table_name") == table) & F.col("replaced")).select(LOAD_COLUMN).collect()]
+
+    def remove_replaced(self, table: str) -> list[str]:
+        """Delete the replaced files that this object wrote itself; call it when no reader needs them.
+
+        Returns the folders of the other replaced loads, to be cleared by whoever keeps them.
+        """
+        left = []
+        for load in self.replaced_loads(table):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_path(table)}/{LOAD_COLUMN}={load}")
+            if load in self._own_loads:
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            else:
+                left.append(folder.toString())
+        return left
 
     # ---- reads ----
 
     def table_path(self, table: str) -> str:
         return f"{self.location}/{self.database}.db/{table}"
 
-    def scan(self, table: str, alias: str | None = None, bucketed: bool = True) -> DataFrame:
+    def _current(self, table: str) -> DataFrame:
+        """A table with the files that any session has written to it by now."""
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.spark.table(self.name(table))
+
+    def scan(
+        self, table: str, alias: str | None = None, bucketed: bool = True, since: dt.datetime | None = None, until: dt.datetime | None = None
+    ) -> DataFrame:
         """The table's rows with the spec's columns; identifiers ignore case.
 
         A bucketed scan lets joins on the bucket key skip the shuffle, but reads each
         bucket in one task. When one key holds a large share of the rows (a hot artist),
         pass ``bucketed=False``: the same files are read as a plain Parquet dataset, the
         join shuffles, and adaptive execution can split the hot key over many tasks.
+
+        With ``since`` or ``until`` only rows of that time are returned, both ends included,
+        and only the loads that can hold some are read.
         """
-        df = self._visible(table, bucketed).select(*self.spec(table).names)
+        df = self._visible(table, bucketed, since, until).select(*self.spec(table).names)
+        time = self.spec(table).time
+        if since is not None:
+            df = df.where(F.col(time) >= F.lit(since))
+        if until is not None:
+            df = df.where(F.col(time) <= F.lit(until))
         return df.alias(alias) if alias else df
 
-    def _visible(self, table: str, bucketed: bool = True) -> DataFrame:
+    def scan_untimed(self, table: str) -> DataFrame:
+        """The rows that have no time; only loads known to hold some are read."""
+        loads = [r[0] for r in self._recorded().where((F.col("table_name") == table) & ~F.col("replaced") & F.col("untimed")).select(LOAD_COLUMN).collect()]
+        found = F.col(LOAD_COLUMN).isin(loads) & F.col(self.spec(table).time).isNull() if loads else F.lit(False)
+        return self._current(table).where(found).select(*self.spec(table).names)
+
+    def _visible(self, table: str, bucketed: bool = True, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
         """The rows of recorded loads. Files that an interrupted load left are not read."""
-        loads = self.loads(table)
+        loads = self.loads(table, since, until)
         if bucketed or not loads:
-            df = self.spark.table(self.name(table))
+            df = self._current(table)
         else:
             df = self.spark.read.parquet(self.table_path(table))
         return df.where(F.col(LOAD_COLUMN).isin(loads) if loads else F.lit(False))
 
     def load_rows(self, table: str, load_id: str) -> DataFrame:
         """The rows of one load, with the spec's columns."""
-        return self.spark.table(self.name(table)).where(F.col(LOAD_COLUMN) == load_id).select(*self.spec(table).names)
+        return self._current(table).where(F.col(LOAD_COLUMN) == load_id).select(*self.spec(table).names)
 
     def preview(self, table: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
         """Up to ``n`` stored rows; ordered (and so repeatable) when ``order_by`` is given."""
@@ -175,46 +329,36 @@ class Warehouse:
 
     # ---- ledger of committed loads ----
 
-    @staticmethod
-    def _ledger_schema() -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField("run_id", T.StringType()),
-                T.StructField("table_name", T.StringType()),
-                T.StructField(LOAD_COLUMN, T.StringType()),
-                T.StructField("committed_at", T.TimestampNTZType()),
-                T.StructField("max_id", T.LongType()),
-                T.StructField("dropped", T.BooleanType()),
-            ]
-        )
-
-    def _create_ledger(self) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(LEDGER)} "
-            f"(run_id STRING, table_name STRING, {LOAD_COLUMN} STRING, committed_at TIMESTAMP_NTZ, max_id BIGINT, dropped BOOLEAN) USING parquet"
-        )
-
     def _recorded(self) -> DataFrame:
         """One row per recorded load that was not dropped since. The ledger is only appended to."""
-        self._create_ledger()
-        loads = self.spark.table(self.name(LEDGER)).groupBy("table_name", LOAD_COLUMN).agg(
-            F.max("run_id").alias("run_id"), F.max("max_id").alias("max_id"), F.max("dropped").alias("dropped")
-        )
-        return loads.where("not dropped")
+        facts = [F.max(c).alias(c) for c in ("run_id", "max_id", "from_time", "to_time")]
+        flags = [F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("dropped", "replaced", "untimed")]
+        return self._noted(LEDGER, LEDGER_COLUMNS).groupBy("table_name", LOAD_COLUMN).agg(*facts, *flags).where("not dropped")
+
+    def _enter(self, entries: Iterable[dict]) -> None:
+        """Add entries to the ledger, all at once."""
+        names = [c.split()[0] for c in LEDGER_COLUMNS.split(", ")]
+        rows = [tuple({"committed_at": _now(), **e}.get(c) for c in names) for e in entries]
+        if rows:
+            self._note(LEDGER, LEDGER_COLUMNS, rows)
+
+    def _measured(self, table: str, loads: list[str], id_column: str | None) -> list[dict]:
+        """An entry for each load: its largest id, its span of time, and whether rows were found."""
+        time = self.spec(table).time
+        figures = {"found": F.lit(True)}
+        if id_column:
+            figures["max_id"] = F.max(id_column)
+        if time:
+            figures |= {"from_time": F.min(time), "to_time": F.max(time), "untimed": F.max(F.col(time).isNull())}
+        rows = self._current(table).where(F.col(LOAD_COLUMN).isin(loads)).groupBy(LOAD_COLUMN).agg(*(c.alias(n) for n, c in figures.items()))
+        found = {r[LOAD_COLUMN]: r.asDict() for r in rows.collect()}
+        return [{"table_name": table, LOAD_COLUMN: load, "found": False, **found.get(load, {})} for load in loads]
 
     def record_commit(self, run_id: str | None, table: str, load_id: str, max_id: int | None = None) -> None:
         """Make a load visible, with the largest generated id it holds, if any."""
-        self._create_ledger()
-        row = [(run_id, table, load_id, _now(), max_id, False)]
-        self.spark.createDataFrame(row, self._ledger_schema()).write.insertInto(self.name(LEDGER))
-
-    def load_max(self, table: str, load_id: str, column: str):
-        """Largest value of ``column`` in one load (reads only that load's partition)."""
-        return (
-            self.spark.table(self.name(table)).where(F.col(LOAD_COLUMN) == load_id).agg(F.max(column)).collect()[0][0]
-        )
+        self._enter([{"run_id": run_id, "table_name": table, LOAD_COLUMN: load_id, "max_id": max_id}])
 
-    def stored_max_id(self, table: str, column: str):
+    def stored_max_id(self, table: str, column: str | None = None):
         """Largest generated id stored in ``table``, from the ledger of committed loads.
 
         The ledger holds one row per load, so this does not scan the table.

@@ -26,6 +26,7 @@ class TableSpec:
     key: tuple[str, ...] = ()  # declared key; documented, never enforced
     bucket_by: str | None = None  # rows with equal values are stored together
     sort_by: str | None = None  # storage order within a bucket
+    time: str | None = None  # timestamp column whose range is recorded for each load
     notes: str = field(default="", compare=False)
 
     @property
@@ -47,7 +48,7 @@ class TableSpec:
         raise KeyError(name)
 
     def with_layout(self, bucket_by: str | None, sort_by: str | None = None) -> "TableSpec":
-        return TableSpec(self.name, self.columns, self.key, bucket_by, sort_by or bucket_by, self.notes)
+        return replace(self, bucket_by=bucket_by, sort_by=sort_by or bucket_by)
 
 
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -118,6 +119,7 @@ FACT_SONGPLAY = TableSpec(
     key=(),
     bucket_by="artist_id",
     sort_by="artist_id",
+    time="start_time",
     notes="songplay_id is generated; facts are stored with their artist so artist joins move no data",
 )
 

@@ -8,12 +8,15 @@ processes what has arrived, in batches of ``files_per_batch`` files, and stops.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.plans.pipeline import append_events
+from starmart.plans.warehouse import Warehouse
 from starmart.streaming import sinks
 from starmart.streaming.sources import raw_record_stream, staged_event_stream
 
@@ -45,6 +48,26 @@ def maintain_facts(spark: SparkSession, prefix: str, paths: Sequence[str], songs
     return _start(events, checkpoint, lambda df, _: sinks.append_new_facts(df, songs, path), trigger_once)
 
 
+# Ids reserved for a batch of files: far fewer than for a whole load, as there are many batches.
+BATCH_ID_WIDTH = 1 << 38
+
+
+def follow_log(wh: Warehouse, prefix: str, paths: Sequence[str], checkpoint: str, files_per_batch: int = 8, trigger_once: bool = True) -> StreamingQuery:
+    """Load arriving log files into the warehouse's own staging and fact tables.
+
+    Each batch is a run of the pipeline (``pipeline.append_events``), named after the query's
+    checkpoint and the batch, and commits through the same ledger as batch runs. A batch that is
+    repeated after a stop finds what it has committed and adds nothing twice.
+    """
+    events = staged_event_stream(wh.spark, prefix, paths, files_per_batch)
+
+    def load(batch: DataFrame, number: int) -> None:
+        query = wh.spark.read.text(f"{checkpoint}/metadata").collect()[0][0]  # holds the query's own id
+        append_events(wh, batch, f"stream {json.loads(query)['id']} batch {number}", BATCH_ID_WIDTH)
+
+    return _start(events, checkpoint, load, trigger_once)
+
+
 def maintain_hourly_plays(spark: SparkSession, prefix: str, paths: Sequence[str], partials_path: str, table_path: str,
                           checkpoint: str, files_per_batch: int = 8, trigger_once: bool = True) -> StreamingQuery:
     """Keep the stored hourly play counts at ``table_path`` current as records arrive,
