@@ -30,18 +30,21 @@ HELD = 200_000  # terms counted in a task before their counts are passed on
 CHUNKS = 4  # chunks of neighbouring documents for each shuffle partition
 TERM = re.compile(r"\w+")
 NO_ID = -(1 << 63)  # stands for a null doc_id, so that it comes first
-_SEEDS = np.random.default_rng(40_009).integers(0, 1 << 63, SUBSETS, np.uint64)
+_SEEDS = np.random.default_rng(40_009).integers(0, 1 << 32, SUBSETS, np.uint32)
 
 
 class _TermPlaces(dict):
-    """The place of each term in the lexicon's table, remembered while a task runs."""
+    """The place of each term in the lexicon's table, whatever its case, remembered while a task runs."""
 
     def __missing__(self, term: str) -> int:
         if len(self) > HELD:
             self.clear()
-        value = self[term] = xxhash.xxh3_64_intdigest(term.encode("utf-8", "replace")) % LEXICON_BITS
+        value = self[term] = xxhash.xxh3_64_intdigest(term.lower().encode("utf-8", "replace")) % LEXICON_BITS
         return value
 
+    def of(self, text: str) -> set[int]:
+        return set(map(self.__getitem__, set(TERM.findall(text))))
+
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents each place of the table is used."""
@@ -50,7 +53,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = lambda: pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], ["place", "n"])
     for batch in batches:
         for text in batch.column(0):
-            total.update(set(map(places.__getitem__, set(TERM.findall((text.as_py() or "").lower())))))
+            total.update(places.of(text.as_py() or ""))
             if len(total) > HELD:
                 yield rows()
                 total.clear()
@@ -81,30 +84,35 @@ class Fingerprinter:
         self.table = np.frombuffer(table, np.uint8)
         self.places = _TermPlaces()
 
-    def terms(self, text: str) -> np.ndarray:
-        """The text's distinct terms that are in the lexicon, or all if none is, sorted."""
-        found = set(TERM.findall(text.lower()))
-        places = np.unique(np.fromiter(map(self.places.__getitem__, found), np.uint64, len(found)))
-        known = places[self.table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1]
-        return known if len(known) else places
-
-    def fingerprint(self, text: str) -> str:
+    def fingerprint(self, text: str, places: set[int] | None = None) -> str:
         """The size of the subsets, and a hash of two digits for each subset of two sizes.
 
         A subset without any term of the text has zeros. A text without lexicon terms is
-        known by all its terms, one without any term by a hash of the text.
+        known by all its terms, one without any term by a hash of the text. ``places`` are those
+        of the text's terms, where they are known.
         """
-        terms = self.terms(text)
+        found = self.places.of(text) if places is None else places
+        every = np.sort(np.fromiter(found, np.uint32, len(found)))
+        known = every[self.table[every >> np.uint32(3)] >> (every & np.uint32(7)).astype(np.uint8) & 1 == 1]
+        terms = known if len(known) else every
         if not len(terms):
             return "-" + xxhash.xxh3_64_hexdigest(text.encode("utf-8", "replace"))
         size = max(1, int(math.log2(len(terms))))
         total = np.zeros((2, SUBSETS), np.uint64)
         for start in range(0, len(terms), 1024):
-            value = (terms[start : start + 1024, None] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ _SEEDS
-            value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+            part = terms[start : start + 1024] + np.uint32(1)
+            order = (part * np.uint32(0x9E3779B1))[:, None] ^ _SEEDS
+            order ^= order >> np.uint32(15)
+            order *= np.uint32(0x85EBCA77)
+            # A subset holds the terms that come early in its own random order. Few do, and half
+            # of them belong to the next size too.
+            at, subset = np.nonzero(order < np.uint32(1 << 32 - size))
+            half = order[at, subset] < np.uint32(1 << 31 - size)
+            value = part[at].astype(np.uint64) * np.uint64(0x94D049BB133111EB) ^ _SEEDS[subset]
             value ^= value >> np.uint64(29)
-            for k in (0, 1):
-                total[k] += np.where(value >> np.uint64(64 - size - k) == 0, value * np.uint64(0x94D049BB133111EB), np.uint64(0)).sum(axis=0, dtype=np.uint64)
+            value *= np.uint64(0x9E3779B97F4A7C15)
+            np.add.at(total[0], subset, value)
+            np.add.at(total[1], subset[half], value[half])
         hashes = (total >> np.uint64(56)).astype(np.uint8)
         hashes[(total != 0) & (hashes == 0)] = 1
         return f"{size:02d}" + hashes.tobytes().hex()
@@ -193,24 +201,29 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(lexicon(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = Fingerprinter(table.value).fingerprint
+        prints = Fingerprinter(table.value)
         last, rows = None, []
         for batch in batches:
             for doc_id, text, chunk, closing in zip(*batch.columns):
                 text, chunk = text.as_py() or "", chunk.as_py()
                 if closing.as_py() and last is None:
                     continue
-                own = of(text)
+                # The words before the cut are in the edited text too, so they are read once.
+                cut = len(text) - len(text) // 4
+                while cut and (text[cut - 1].isalnum() or text[cut - 1] == "_"):
+                    cut -= 1
+                uncut = prints.places.of(text[:cut])
+                own = prints.fingerprint(text, uncut | prints.places.of(text[cut:]))
                 if last is not None:
-                    before_id, before, before_own = last
-                    kept = len(before) - len(before) // 4
-                    edited = before[:kept] + text[: len(before) - kept]
-                    edited_own = of(edited)
+                    before_id, before, before_own, before_cut, before_uncut = last
+                    end = len(before) - len(before) // 4
+                    edited = before[:end] + text[: len(before) - end]
+                    edited_own = prints.fingerprint(edited, before_uncut | prints.places.of(edited[before_cut:]))
                     rows.append((
                         None if before_id == NO_ID else before_id, len(before), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(),
                         before_own, edited_own, likeness(before_own, edited_own), likeness(before_own, own),
                     ))
-                last = None if closing.as_py() else (doc_id.as_py(), text, own)
+                last = None if closing.as_py() else (doc_id.as_py(), text, own, cut, uncut)
                 if len(rows) == 500:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RESULT)], schema=RESULT)
                     rows = []

@@ -141,6 +141,17 @@ def test_fingerprints_stand_edits_and_tell_documents_apart(spark, prose):
     assert all(got[i].near_edited > got[i].near_next + 0.1 for i, _ in prose[:-1]) and got[500].near_next == 1
 
 
+def test_an_edited_text_has_the_fingerprint_that_it_has_as_a_document(spark):
+    docs = [(1, "Straße ΑΣ.Β one_two e\u0301te\u0301 three fourfive"), (2, "sixteen x, y"), (3, "İ Σ" * 9)]
+    edited = [(i, a[: len(a) - len(a) // 4] + b[: len(a) // 4]) for (i, a), (_, b) in zip(docs, docs[1:] + docs[:1])]
+    table = bytes(fingerprints.LEXICON_BITS // 8)
+    whole = fingerprints.Fingerprinter(table)
+    got = fingerprints.edit_resistance(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    # With so few documents no term is in the lexicon, so all terms count.
+    assert {r.doc_id: r.edited_fingerprint for r in got} == {i: whole.fingerprint(t) for i, t in edited}
+    assert {r.doc_id: r.fingerprint for r in got} == {i: whole.fingerprint(t) for i, t in docs}
+
+
 def test_fingerprints_of_odd_tables(spark):
     schema = "doc_id long, text string, chunk string, closing string"
     assert fingerprints.edit_resistance(spark.createDataFrame([], schema)).isEmpty()
