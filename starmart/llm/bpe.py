@@ -113,7 +113,8 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
-    """One encoder for each worker, so that its words outlast a task."""
+    """One encoder for each worker. Its words are forgotten when a task ends, as the worker may
+    be needed for other work."""
     return TextEncoder(definition)
 
 
@@ -151,5 +152,6 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(encoder.decode(ids), pa.string())],
                     ["doc_id", "token_ids", "decoded"],
                 )
+        encoder.words, encoder.recent = {}, set()
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids array<int>, decoded string")
