@@ -5,7 +5,8 @@ and merged into a wrapper, a tree that knows for each node whether its text stay
 from page to page (template) or varies (a slot), and how much of it is link text. A page's
 own tree is then aligned with its host's wrapper: template nodes and slots full of links go,
 as do elements that name themselves as menus, adverts, notices and the like, unless they hold
-most of the text that is left.
+most of the text that is left. Readers' comments go even if they are longer than the article.
+Paragraphs that are the same on all pages of a host go too, except inside a marked article.
 
 Class names and ids tell elements apart only if a good part of the host's pages have them, so
 a wrapper stays as small as the template even where every heading has an id of its own.
@@ -19,7 +20,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import Any
@@ -40,6 +41,7 @@ INLINE = frozenset(
 )
 BOILERPLATE = frozenset("nav footer aside form button select textarea fieldset dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+COMMENTS = frozenset("comment comments disqus respond".split())
 # Words in class names and ids that mark an element as no part of the article.
 NAMED = frozenset(
     "ad ads adv advert adverts advertisement sponsor sponsored promo promotion banner nav navbar navigation menu "
@@ -53,8 +55,10 @@ P_ENDS_AT = frozenset(
 )
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = frozenset("ul ol dl table div section article main body".split())  # an implied end does not reach past these
-FLOW = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
+PARAGRAPHS = frozenset("p blockquote pre li".split())
+FLOW = PARAGRAPHS | frozenset("h1 h2 h3 h4 h5 h6".split())
 
+DEEPEST = 150  # levels of a tree; as in browsers, elements further down lie side by side
 MIN_PAGES = 5  # pages on which a text must stay the same to count as template
 MAX_LINK_SHARE = 0.5
 LABEL_PAGES, LABEL_SHARE = 2, 0.05  # a host's pages, at least, that have a name that counts
@@ -64,19 +68,24 @@ KEPT, LINKS, TEMPLATE = range(3)
 class Element:
     """An element with its texts and child elements in order. Inline markup leaves no element."""
 
-    __slots__ = ("tag", "label", "noise", "items", "links", "weight")
+    __slots__ = ("tag", "label", "noise", "comments", "main", "items", "links", "weight")
 
-    def __init__(self, tag: str, label: str = "", noise: bool = False):
-        self.tag, self.label, self.noise = tag, label or tag, noise
+    def __init__(self, tag: str, label: str = "", noise: bool = False, comments: bool = False):
+        self.tag, self.label, self.noise, self.comments = tag, label or tag, noise, comments
+        self.main = False
         self.items: list[Any] = []
         self.links = self.weight = 0
 
+    def kind(self) -> str:
+        """The label under which the element is aligned: headings, paragraphs and the like share one."""
+        return "p" if self.tag in FLOW and self.leaf() else self.label
+
     def runs(self) -> list[list[Element]]:
-        """Child elements, with neighbours of one label that hold no elements taken together."""
+        """Child elements, with neighbours of one kind that hold no elements taken together."""
         runs: list[list[Element]] = []
         for child in self.items:
             if isinstance(child, Element):
-                if runs and runs[-1][0].label == child.label and child.leaf() and runs[-1][0].leaf():
+                if runs and child.leaf() and runs[-1][0].leaf() and runs[-1][0].kind() == child.kind():
                     runs[-1].append(child)
                 else:
                     runs.append([child])
@@ -88,10 +97,18 @@ class Element:
     def text(self) -> str:
         return " ".join(x.text() if isinstance(x, Element) else x for x in self.items)
 
+    def digest(self) -> int:
+        return _digest(self.text())
+
     def link_chars(self) -> int:
         return self.links + sum(x.link_chars() for x in self.items if isinstance(x, Element))
 
 
+def _digest(text: str) -> int:
+    """A number for a text, whatever its white space; never 0."""
+    return crc32(" ".join(text.split()).encode("utf-8", "replace")) or 1
+
+
 class TreeBuilder(HTMLParser):
     """Builds an element tree from any text, with the end tags that authors leave out."""
 
@@ -110,10 +127,11 @@ class TreeBuilder(HTMLParser):
             return
         if tag in VOID:
             if tag in ("br", "hr"):
-                self.open[-1].items.append(" ")
+                self._top().items.append(" ")
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id")) if attrs else ""
-        noise = tag in BOILERPLATE or bool(names and not NAMED.isdisjoint(re.split(r"[^a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower())))
+        words = re.split(r"[^a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower()) if names else ()
+        noise = tag in BOILERPLATE or not NAMED.isdisjoint(words)
         noise = noise or any(k == "role" and v in ROLES for k, v in attrs)
         if tag == "a":
             self.in_link = True
@@ -124,10 +142,23 @@ class TreeBuilder(HTMLParser):
         elif tag in CLOSES:
             self._close(CLOSES[tag])
         label = f"{tag}.{re.sub('[0-9]+', '', names)}" if names else tag
-        element = Element(tag, label, noise)
-        self.open[-1].items.append(element)
+        element = Element(tag, label, noise, not COMMENTS.isdisjoint(words))
+        if len(self.open) >= DEEPEST:
+            element.noise |= len(self.open) > DEEPEST and self.open[-1].noise
+            self.open[DEEPEST - 1].items.append(element)
+        else:
+            self.open[-1].items.append(element)
         self.open.append(element)
 
+    def _top(self) -> Element:
+        """The element that the next text belongs to."""
+        top = self.open[-1]
+        if len(self.open) > DEEPEST and self.open[DEEPEST - 1].items[-1] is not top:
+            # Text after an inner element that now lies beside this one: go on in a new one.
+            top = self.open[-1] = Element(top.tag, top.label, top.noise, top.comments)
+            self.open[DEEPEST - 1].items.append(top)
+        return top
+
     def _close(self, tags: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
@@ -150,7 +181,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
-            top = self.open[-1]
+            top = self._top()
             top.items.append(data)
             if self.in_link:
                 top.links += len(data)
@@ -182,7 +213,8 @@ def _relabel(element: Element, known: frozenset[str]) -> Element:
     return element
 
 
-# A wrapper node: [label, pages, text digest (0: it varies), characters, link characters, children].
+# A wrapper node: [label, pages, text digest (0: it varies), characters, link characters, children,
+# digests of the paragraphs that all pages have].
 Node = list[Any]
 
 
@@ -190,7 +222,8 @@ def page_wrapper(run: list[Element]) -> Node:
     """The wrapper of a single page, from neighbouring elements of one label."""
     text = " ".join(" ".join(e.text() for e in run).split())
     children = [page_wrapper(r) for e in run for r in e.runs()]
-    return [run[0].label, 1, crc32(text.encode("utf-8", "replace")) or 1, len(text), sum(e.link_chars() for e in run), children]
+    same = sorted({e.digest() for e in run if e.tag in PARAGRAPHS})
+    return [run[0].kind(), 1, _digest(text), len(text), sum(e.link_chars() for e in run), children, same]
 
 
 def _skeleton(node: Node) -> tuple:
@@ -200,7 +233,21 @@ def _skeleton(node: Node) -> tuple:
 @lru_cache(maxsize=50_000)
 def matching(a: tuple, b: tuple) -> int:
     """Simple tree matching: the most node pairs of two skeletons in equal order and depth."""
-    return 1 + _table(a[1], b[1])[-1][-1] if a[0] == b[0] else 0
+    if a[0] != b[0]:
+        return 0
+    start, end = _same_ends(a[1], b[1])
+    ends = a[1][:start] + a[1][len(a[1]) - end :]
+    return 1 + sum(matching(x, x) for x in ends) + _table(a[1][start : len(a[1]) - end], b[1][start : len(b[1]) - end])[-1][-1]
+
+
+def _same_ends(a: tuple, b: tuple) -> tuple[int, int]:
+    """How many equal trees both start with and, after these, end with: a best matching pairs them."""
+    most, start, end = min(len(a), len(b)), 0, 0
+    while start < most and a[start] == b[start]:
+        start += 1
+    while end < most - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    return start, end
 
 
 def _table(a: tuple, b: tuple) -> list[list[int]]:
@@ -214,18 +261,21 @@ def _table(a: tuple, b: tuple) -> list[list[int]]:
 @lru_cache(maxsize=50_000)
 def alignment(a: tuple, b: tuple) -> list[tuple[int | None, int | None]]:
     """Children of two skeletons in a common order: matched ones together, others alone."""
-    best, pairs, i, j = _table(a[1], b[1]), [], len(a[1]), len(b[1])
+    start, end = _same_ends(a[1], b[1])
+    x, y = a[1][start : len(a[1]) - end], b[1][start : len(b[1]) - end]
+    best, pairs, i, j = _table(x, y), [], len(x), len(y)
     while i or j:
-        if i and j and (m := matching(a[1][i - 1], b[1][j - 1])) and best[i][j] == best[i - 1][j - 1] + m:
+        if i and j and (m := matching(x[i - 1], y[j - 1])) and best[i][j] == best[i - 1][j - 1] + m:
             i, j = i - 1, j - 1
-            pairs.append((i, j))
+            pairs.append((start + i, start + j))
         elif j and (not i or best[i][j] == best[i][j - 1]):
             j -= 1
-            pairs.append((None, j))
+            pairs.append((None, start + j))
         else:
             i -= 1
-            pairs.append((i, None))
-    return pairs[::-1]
+            pairs.append((start + i, None))
+    last = [(len(a[1]) - k, len(b[1]) - k) for k in range(end, 0, -1)]
+    return [(k, k) for k in range(start)] + pairs[::-1] + last
 
 
 def merge(a: Node, b: Node) -> Node:
@@ -234,18 +284,24 @@ def merge(a: Node, b: Node) -> Node:
         merge(a[5][i], b[5][j]) if i is not None and j is not None else a[5][i] if i is not None else b[5][j]
         for i, j in alignment(_skeleton(a), _skeleton(b))
     ]
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else 0, a[3] + b[3], a[4] + b[4], children]
+    same = sorted(set(a[6]).intersection(b[6]))
+    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else 0, a[3] + b[3], a[4] + b[4], children, same]
 
 
-def judged(node: Node, varies: bool = False) -> tuple:
-    """The wrapper as it is applied: (label, TEMPLATE, LINKS or KEPT, children)."""
-    label, pages, digest, chars, links, children = node
+def judged(node: Node, varies: bool = False, marked: bool = False) -> tuple:
+    """The wrapper as it is applied: (label, TEMPLATE, LINKS or KEPT, children, template paragraphs).
+
+    ``marked`` is whether the node lies in an element that marks the article.
+    """
+    label, pages, digest, chars, links, children, same = node
     tag = label.partition(".")[0]
+    marked = marked or tag in ("article", "main")
     constant = bool(digest) and varies and pages >= MIN_PAGES
     verdict = TEMPLATE if constant else LINKS if links > MAX_LINK_SHARE * chars else KEPT
-    if tag in FLOW or tag in ("article", "main", "html"):
+    if tag in ("article", "main", "html") or tag in FLOW and (marked or verdict == LINKS):
         verdict = KEPT
-    return (label, verdict, tuple(judged(c, not digest) for c in children))
+    repeated = frozenset(same) if tag in FLOW and not digest and not marked and pages >= MIN_PAGES else frozenset()
+    return (label, verdict, tuple(judged(c, not digest, marked) for c in children), repeated)
 
 
 @lru_cache(maxsize=20_000)
@@ -263,7 +319,7 @@ def _labels(wrapper: str) -> frozenset[str]:
     """All labels of a wrapper."""
     found, left = set(), [_judged(wrapper)]
     while left:
-        label, _, children = left.pop()
+        label, _, children, _ = left.pop()
         found.add(label)
         left += children
     return frozenset(found)
@@ -274,11 +330,12 @@ def _plain(node: tuple) -> tuple:
 
 
 def _apply(node: tuple | None, skeleton: tuple) -> tuple:
-    """(verdict, the same for each run of children) for a page's skeleton."""
+    """(verdict, the same for each run of children, template paragraphs) for a page's skeleton."""
     if node is None:
-        return (KEPT, tuple(_apply(None, c) for c in skeleton[1]))
+        return (KEPT, tuple(_apply(None, c) for c in skeleton[1]), frozenset())
     pairs = alignment(_plain(node), skeleton)
-    return (node[1], tuple(_apply(None if i is None else node[2][i], skeleton[1][j]) for i, j in pairs if j is not None))
+    inner = tuple(_apply(None if i is None else node[2][i], skeleton[1][j]) for i, j in pairs if j is not None)
+    return (node[1], inner, node[3])
 
 
 def _weigh(element: Element, verdict: tuple) -> int:
@@ -290,12 +347,36 @@ def _weigh(element: Element, verdict: tuple) -> int:
 
 
 def _unmark(root: Element) -> None:
-    """Layout may be named after its parts ('has-sidebar') or be a form around the whole page:
-    an element with most of the page's own text is no boilerplate, whatever its name or tag."""
+    """Marks the elements that hold most of the page's own text as main.
+
+    Layout may be named after its parts ('has-sidebar'), be a form around the whole page or
+    hold a menu with more text than a short article: such elements are no boilerplate.
+    """
     element: Element | None = root
+    total = root.weight
     while element:
-        element.noise = False
-        element = next((x for x in element.items if isinstance(x, Element) and 2 * x.weight > root.weight), None)
+        element.noise, element.main = False, True
+        inner = sorted((x for x in element.items if isinstance(x, Element)), key=lambda x: -x.weight)
+        element = None
+        for x in inner:
+            if 2 * x.weight <= total:
+                break
+            if not (x.noise and x.comments) or _holds_article(x, root):
+                element = x
+                break
+            total -= x.weight
+
+
+def _holds_article(element: Element, root: Element) -> bool:
+    """Whether an element named after comments is the article with its comments, not these alone."""
+    if element.tag in ("article", "main"):
+        return not _articles(root, element.tag)
+    return _any(element, lambda x: x.tag == "h1") or not _any(root, lambda x: x.tag in FLOW and x.weight > 0, marked=False)
+
+
+def _any(element: Element, wanted: Callable[[Element], bool], marked: bool = True) -> bool:
+    """Whether an element inside is ``wanted``; without ``marked``, boilerplate is left out."""
+    return any(isinstance(x, Element) and (marked or not x.noise) and (wanted(x) or _any(x, wanted, marked)) for x in element.items)
 
 
 def _articles(element: Element, tag: str) -> bool:
@@ -322,7 +403,9 @@ def _blocks(element: Element, verdict: tuple, within: str | None, inside: bool =
             yield "".join(texts)
             texts = []
         # Inside the article, a list of links is part of the text.
-        if not (x.noise or own[0] == TEMPLATE or not inside and (own[0] == LINKS or x.tag == "header")):
+        links = own[0] == LINKS and not x.main
+        template = own[0] == TEMPLATE or own[2] and x.digest() in own[2]
+        if not (x.noise or template or not inside and (links or x.tag == "header")):
             yield from _blocks(x, own, within, inside)
         left -= 1
         if not left:
@@ -343,7 +426,7 @@ def page_text(html: str, wrapper: str) -> str:
 
 
 def _skeleton_of(element: Element) -> tuple:
-    return (element.label, tuple(_skeleton_of(run[0]) for run in element.runs()))
+    return (element.kind(), tuple(_skeleton_of(run[0]) for run in element.runs()))
 
 
 def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

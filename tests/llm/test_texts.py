@@ -85,7 +85,46 @@ def test_wrappers_do_not_grow_with_ids_of_single_pages(spark):
     name = lambda i, k: "".join(chr(97 + int(c)) for c in f"{i}{k}")
     pages = [("h", "<div class=body>" + "".join(f"<h2 id='on-{name(i, k)}'>T{i}</h2><p>text {i} {k}</p>" for k in range(5)) + "</div>") for i in range(30)]
     (row,) = main_text.host_wrappers(spark.createDataFrame(pages, "host string, html string")).collect()
-    assert row.wrapper.count('"h2') == 5 and '"div.body"' in row.wrapper and "on-" not in row.wrapper
+    # Neighbouring headings and paragraphs are one node.
+    assert row.wrapper.count('"p"') == 1 and "h2" not in row.wrapper and '"div.body"' in row.wrapper and "on-" not in row.wrapper
+
+
+def texts_of(spark, bodies):
+    rows = spark.createDataFrame([page(i, b) for i, b in enumerate(bodies)], "page_id long, url string, html string, text string")
+    return {r.page_id: r.text for r in main_text.main_texts(rows).collect()}
+
+
+def test_a_long_menu_beside_a_short_article(spark):
+    menu = "<ul>" + "".join(f"<li><a href=/{k}>Section number {k}</a></li>" for k in range(12)) + "</ul>"
+    got = texts_of(spark, [f"<div id=page>{menu}<div class=text><h1>Title {i}</h1><p>Short text {i}.</p></div></div>" for i in range(8)])
+    assert got == {i: f"Title {i}\n\nShort text {i}." for i in range(8)}
+
+
+@pytest.mark.parametrize("start, middle, end", [("<article>", "", "</article>"), ("<div class=text>", "</div>", ""), ("<article>", "</article>", "")])
+def test_comments_longer_than_the_article_go(spark, start, middle, end):
+    comments = lambda i: "<div class=comments><h2>Comments</h2>" + f"<p>A reader's long remark on number {i}, at length.</p>" * 9 + "</div>"
+    got = texts_of(spark, [f"{start}<h1>Title {i}</h1><p>Text {i}.</p>{middle}{comments(i)}{end}" for i in range(8)])
+    assert got == {i: f"Title {i}\n\nText {i}." for i in range(8)}
+
+
+def test_a_notice_on_all_pages_goes_but_not_from_a_marked_article(spark):
+    body = lambda i: f"<h1>Title {i}</h1><p>Text {i}.</p><p>We use your data as our terms say.</p><p>More {i}.</p>"
+    got = texts_of(spark, [f"<div>{body(i)}</div>" for i in range(8)])
+    assert got == {i: f"Title {i}\n\nText {i}.\n\nMore {i}." for i in range(8)}
+    got = texts_of(spark, [f"<article>{body(i)}</article>" for i in range(8)])
+    assert got[3] == "Title 3\n\nText 3.\n\nWe use your data as our terms say.\n\nMore 3."
+
+
+def test_very_deep_and_very_long_pages(spark):
+    deep = "<div>" * 10_000 + "inner" + "</div>" * 5_000 + "middle" + "</div>" * 5_000 + "<p>last"
+    long = lambda n: "<div>" + "".join(f"<h2>Part {k}</h2><p>text {k}</p><ul><li>item {k}</ul>" for k in range(n)) + "</div>"
+    got = texts_of(spark, [deep, long(5_000), long(4_000), "<p>" * 5_000 + "end"])
+    assert got[0] == "inner\n\nmiddle\n\nlast" and got[3] == "end"
+    assert got[1] == "\n\n".join(f"Part {k}\n\ntext {k}\n\nitem {k}" for k in range(5_000))
+
+
+def test_no_pages(spark):
+    assert texts_of(spark, []) == {}
 
 
 def test_tree_matching_counts_pairs_in_order():
