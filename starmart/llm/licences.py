@@ -105,7 +105,9 @@ HEADERS = {
     ],
 }
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]|public domain|redistribution|permission to use"
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
+# LICENSE, COPYING.txt, LICENSE-MIT, LICENSE.Apache-2.0, MIT-LICENSE.txt and the files of a folder LICENSES.
+LICENCE_FILE = r"(?i)(^|/)(([a-z0-9]+[-_.])*(licen[cs]es?|copying|unlicense)([-_.][a-z0-9]+)*|licenses/[^/]+)$"
+PROGRAM_FILE = r"(?i)\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|kt|php|pl|py|rb|rs|scala|sh|sql|swift|ts|xml|ya?ml)$"
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 COMMENT = re.compile(r"#|//|--|;|%|\*|dnl\b|rem\b", re.IGNORECASE)
 BLOCK_COMMENTS = {"/*": "*/", "<!--": "-->", '"""': '"""', "'''": "'''", "(*": "*)", "{-": "-}"}
@@ -213,13 +215,14 @@ def file_licences(files: DataFrame, notices: dict[str, list[str]] | None = None)
     the closest notice found under them; other columns are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
+    is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE) & ~F.col("path").rlike(PROGRAM_FILE), F.lit(False))
     speaking = files.where(text.rlike(SPEAKS_OF_LICENCE) | is_licence).select("path", text.alias("text"), is_licence.alias("is_licence"))
     said = speaking.mapInArrow(_stated(notices or templates()), "path string, is_licence boolean, own struct<part: int, far: double, licence: string>")
     own = stored(said.groupBy("path", "is_licence").agg(F.min("own").alias("own")), "own-licences")
 
     folder = lambda path: F.regexp_replace(path, r"/?[^/]*$", "")
-    stated = own.where("is_licence").groupBy(folder("path").alias("above")).agg(F.min("own").alias("given"))
+    home = F.regexp_replace(folder("path"), r"(?i)(^|/)licenses$", "")  # such a folder speaks for the one that holds it
+    stated = own.where("is_licence").groupBy(home.alias("above")).agg(F.min("own").alias("given"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     folders = files.select(folder("path").alias("folder")).where("folder is not null").distinct()

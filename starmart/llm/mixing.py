@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
@@ -32,8 +32,8 @@ GOLDEN_FAR = ((math.isqrt(5 << 160) - (1 << 80)) << 19) % (1 << 80) / (1 << 80)
 
 @dataclass(frozen=True)
 class MixPlan:
-    """sources: source, source_no, source_size, target. documents: doc_id, source_no, size.
-    pieces: slot, source_no, doc_id, copy (0 for the first pass over the source), words."""
+    """sources: source, source_no, source_size, target. documents: row, doc_id, source_no, size.
+    pieces: slot, source_no, row, doc_id, copy (0 for the first pass over the source), words."""
 
     sources: DataFrame
     documents: DataFrame
@@ -74,13 +74,13 @@ def _streams(documents: DataFrame, seed: int) -> DataFrame:
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = placed.groupBy("source_no", "chunk").agg(F.sum("size").alias("words"))
     chunks = chunks.select("source_no", "chunk", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source_no", "chunk").orderBy("key", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source_no", "chunk").orderBy("key", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, 0
     )
     return (
         placed.withColumn("end", F.sum("size").over(within))
         .join(chunks, ["source_no", "chunk"])
-        .select("source_no", "doc_id", (F.col("offset") + F.col("end") - F.col("size")).alias("start"), "size")
+        .select("source_no", "row", "doc_id", (F.col("offset") + F.col("end") - F.col("size")).alias("start"), "size")
     )
 
 
@@ -126,21 +126,24 @@ def _slots(sources: DataFrame, slots: int) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.0, block_words: int = 32, seed: int = 17) -> MixPlan:
+def mix(
+    docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.0, block_words: int = 32, seed: int = 17, row: Column | None = None
+) -> MixPlan:
     """Plan a mix of ``docs`` (doc_id, text, source).
 
     A document's size is its number of words; null texts have none and are never taken. Each
     source is played in whole passes over its stream, so a document is taken at most
-    ``ceil(most)`` times. Rows that repeat a doc_id are separate documents of the stream. An
-    empty table gives an empty plan; other columns are not read. Equal input gives an equal
+    ``ceil(most)`` times. Rows that repeat a doc_id are separate documents of the stream, told
+    apart by ``row``, a number for each row (given here if there is none). An empty table gives an empty plan; other columns are not read. Equal input gives an equal
     plan.
     """
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    row = F.monotonically_increasing_id() if row is None else row
+    sized = stored(docs.select(row.alias("row"), "doc_id", "source", size.alias("size")), "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(totals, weights, share, most), "mix-sources")
     named = sources.select(F.col("source").alias("name"), "source_no")
-    documents = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "source_no", "size")
+    documents = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).select("row", "doc_id", "source_no", "size")
 
     words = sources.agg(F.sum("target")).first()[0] or 0.0
     needed = _needed(sources.where("target > 0"), words, block_words)
@@ -154,7 +157,7 @@ def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.
     )
     last = F.floor((F.col("end") - 1) / block_words)
     pieces = copies.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), last))).select(
-        "source_no", "block", "doc_id", "copy",
+        "source_no", "block", "row", "doc_id", "copy",
         (F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)).alias("words"),
     )
     return MixPlan(sources, documents, slots.join(pieces, ["source_no", "block"]).drop("block"))
@@ -163,10 +166,10 @@ def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.
 def document_shares(docs: DataFrame, **options) -> DataFrame:
     """doc_id, size, source_size, target and taken (words in the mix) of every document."""
     plan = mix(docs, **options)
-    taken = plan.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = plan.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     sources = plan.sources.select("source_no", "source_size", "target")
     return (
-        plan.documents.join(sources, "source_no").join(taken, "doc_id", "left")
+        plan.documents.join(sources, "source_no").join(taken, "row", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
@@ -177,14 +180,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document comes once for each pass that takes it. Where the target ends inside a
     document, that copy holds only the words taken, from its start.
     """
-    plan = mix(docs, **options)
-    copies = plan.pieces.groupBy("doc_id", "copy").agg(F.sum("words").alias("words")).join(
-        plan.documents.select("doc_id", "size"), "doc_id"
-    )
+    # Rows are numbered in a stored table, so that both readings of it agree on the numbers.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")), "mix-rows")
+    plan = mix(numbered.select("doc.doc_id", "doc.text", "doc.source", "row"), row=F.col("row"), **options)
+    copies = plan.pieces.groupBy("row", "copy").agg(F.sum("words").alias("words")).join(plan.documents.select("row", "size"), "row")
     # Every part but a leading blank one starts with a word and holds the blanks after it.
-    whole, words = docs["text"], copies["words"]
+    whole, words = F.col("doc.text"), F.col("words")
     parts = F.split(whole, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(whole.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.array_join(F.slice(parts, F.lit(1), (words + lead).cast("int")), "")
-    text = F.when(words < copies["size"], cut).otherwise(whole).alias("text")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"]).select(*(text if c == "text" else docs[c] for c in docs.columns))
+    text = F.when(words < F.col("size"), cut).otherwise(whole).alias("text")
+    return numbered.join(copies, "row").select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -143,6 +143,13 @@ def test_licences_are_stated_or_inherited(spark):
     assert got["ab/x.txt"] == got["top.txt"] == (None, False) and rows["a/b/c/y.txt"].stated_in == "a/b"
 
 
+@pytest.mark.parametrize("name", ["LICENSE-MIT", "MIT-LICENSE.txt", "LICENSES/MIT.txt", "license.md", "COPYING"])
+def test_names_of_licence_files(spark, name):
+    files = [(f"a/{name}", MIT_FILE), ("a/b/x.txt", "text"), ("c/license_check.py", MIT_FILE), ("c/x.txt", "text")]
+    rows = {r.path: r for r in licences.file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert (rows["a/b/x.txt"].licence, rows["a/b/x.txt"].stated_in, rows["c/x.txt"].licence) == ("MIT", "a", None)
+
+
 MIT_FILE = """MIT License
 
 Copyright (c) 2021 Jo Example
@@ -216,6 +223,24 @@ def test_a_mix_keeps_to_its_targets(spark):
     assert mixing.document_shares(df.limit(0)).count() == 0
 
 
+def test_weights_go_to_sources_in_code_point_order(spark):
+    docs = [(i, "w " * 100, s) for i, s in enumerate(["b", "a", None, "B"] * 50)]
+    rows = mixing.document_shares(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    # 30,000 words by weights 5 (B), 2 (a), 1 (b) and 5 (none), at most 10,000 for each source.
+    targets = {docs[r.doc_id][2]: r.target for r in rows}
+    assert targets == pytest.approx({"B": 10_000, None: 10_000, "a": 20_000 / 3, "b": 10_000 / 3})
+
+
+def test_rows_that_repeat_an_id_keep_to_the_limit(spark):
+    docs = [(1, f"a{k} " * 10, "s") for k in range(4)] + [(2, "w " * 1000, "t")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    rows = mixing.document_shares(df).collect()
+    assert len(rows) == 5 and all(r.taken <= 2 * r["size"] for r in rows)
+    mixed = [r.text.split() for r in mixing.mixed_documents(df).collect() if r.doc_id == 1]
+    assert sum(map(len, mixed)) == sum(r.taken for r in rows if r.doc_id == 1)
+    assert all(len(set(words)) == 1 for words in mixed) and len(mixed) <= 8
+
+
 def test_the_smallest_sources_reach_their_targets(spark):
     docs = [(i, "w " * 5000, "large") for i in range(400)] + [(1000 + i, "w " * (11 + i), f"small {i:02}") for i in range(40)]
     rows = mixing.document_shares(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
