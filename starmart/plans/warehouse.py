@@ -246,8 +246,32 @@ class Warehouse:
         self._enter([e for e in self._measured(table, new, id_column) if e["found"]] + replaced)
         return len(old)
 
+    def erase(self, table: str, column: str, values: DataFrame, id_column: str | None = None) -> int:
+        """Take the rows out whose ``column`` is among ``values`` (one column); return how many loads changed.
+
+        Only loads that hold such rows are written anew, each without them, and all are swapped
+        by one ledger entry. The other rows stay as they are, rows with a null among them.
+        """
+        spec, gone = self.spec(table), values.toDF("_gone").distinct()
+        rows = self._visible(table, bucketed=False)
+        same = F.col(column) == F.col("_gone")
+        old = [r[0] for r in rows.join(gone, same, "left_semi").select(LOAD_COLUMN).distinct().collect()]
+        if not old:
+            return 0
+        new = [new_load_id() for _ in old]
+        place = F.array_position(F.array(*map(F.lit, old)), F.col(LOAD_COLUMN)).cast("int")
+        kept = rows.where(F.col(LOAD_COLUMN).isin(old)).join(gone, same, "left_anti")
+        kept = kept.select(*spec.names, F.element_at(F.array(*map(F.lit, new)), place).alias(LOAD_COLUMN))
+        if spec.bucket_by:
+            kept = kept.hint("rebalance", self.buckets, spec.bucket_by)
+        self._own_loads.update(new)
+        kept.write.insertInto(self.name(table), overwrite=True)
+        replaced = [{"table_name": table, LOAD_COLUMN: load, "replaced": True} for load in old]
+        self._enter([e for e in self._measured(table, new, id_column) if e["found"]] + replaced)
+        return len(old)
+
     def replaced_loads(self, table: str) -> list[str]:
-        """The loads whose rows a compaction has written anew."""
+        """The loads whose rows a compaction or an erasure has written anew."""
         return [r[0] for r in self._recorded().where((F.col("table_name") == table) & F.col("replaced")).select(LOAD_COLUMN).collect()]
 
     def remove_replaced(self, table: str) -> list[str]:
