@@ -13,8 +13,6 @@ text. The rules:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,22 +20,13 @@ from pyspark.sql import types as T
 _BLANKS = "[ \\t]*"
 _INT_TEXT = f"^{_BLANKS}([+-]?[0-9]+){_BLANKS}$"
 _DECIMAL_TEXT = f"^{_BLANKS}[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_BLANKS}$"
-_JSON_INT = "^(TINYINT|SMALLINT|INT|BIGINT)$"
-
-
-@dataclass(frozen=True)
-class FieldValue:
-    value: Column  # typed value, null where the field is absent, null or faulty
-    fault: Column  # null when the value is acceptable, else a short reason
+_JSON_INTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _is_absent(raw_type: Column, text: Column) -> Column:
     # A missing key gives a null variant, JSON null the VOID type.
-    return raw_type.isNull() | (raw_type == F.lit("VOID"))
-
-
-def _is_blank_string(raw_type: Column, text: Column) -> Column:
-    return (raw_type == F.lit("STRING")) & (F.regexp_replace(text, _BLANKS, "") == F.lit(""))
+    blank = (raw_type == F.lit("STRING")) & (F.trim(text, F.lit(" \t")) == F.lit(""))
+    return raw_type.isNull() | (raw_type == F.lit("VOID")) | blank
 
 
 def field_type(variant: Column, path: str) -> Column:
@@ -51,36 +40,31 @@ def field_text(variant: Column, path: str) -> Column:
     return F.try_variant_get(variant, path, "string")
 
 
-def cast_value(raw_type: Column, text: Column, dtype: T.DataType, name: str) -> FieldValue:
-    """Type a field from its variant type and text under the rules above.
+def cast_value(raw_type: Column, text: Column, dtype: T.DataType) -> Column:
+    """A field typed by its variant type and text under the rules above; null where it is
+    absent, null or faulty.
 
     Pass ``raw_type`` and ``text`` as columns computed once per field (``field_type`` /
-    ``field_text``); they are referenced several times here.
+    ``field_text``). Patterns are matched on quoted numbers only: they cost much more than
+    all the rest, and JSON numbers need none.
     """
-    absent = _is_absent(raw_type, text) | _is_blank_string(raw_type, text)
-
+    is_string = raw_type == F.lit("STRING")
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        digits = F.regexp_extract(text, _INT_TEXT, 1)
-        whole = raw_type.rlike(_JSON_INT) | (raw_type == F.lit("STRING"))
-        typed = F.when(whole & (digits != F.lit("")), digits.try_cast(dtype))
-        ok = absent | typed.isNotNull()
-        value = F.when(absent, F.lit(None).cast(dtype)).otherwise(typed)
-        reason = f"{name}: not a {dtype.simpleString()}"
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        numeric_json = raw_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
-        numeric_text = (raw_type == F.lit("STRING")) & text.rlike(_DECIMAL_TEXT)
-        typed = F.when(numeric_json | numeric_text, F.trim(text).try_cast(dtype))
-        ok = absent | typed.isNotNull()
-        value = F.when(absent, F.lit(None).cast(dtype)).otherwise(typed)
-        reason = f"{name}: not a number"
-    elif isinstance(dtype, T.StringType):
-        is_string = raw_type == F.lit("STRING")
-        ok = raw_type.isNull() | (raw_type == F.lit("VOID")) | is_string
-        value = F.when(is_string, text)
-        reason = f"{name}: not a string"
-    else:
-        raise TypeError(f"unsupported column type {dtype}")
-    return FieldValue(value=value, fault=F.when(~ok, F.lit(reason)))
+        return F.when(raw_type.isin(*_JSON_INTS), text.try_cast(dtype)).when(is_string, F.regexp_extract(text, _INT_TEXT, 1).try_cast(dtype))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        number = raw_type.isin(*_JSON_INTS, "FLOAT", "DOUBLE") | raw_type.startswith("DECIMAL")
+        return F.when(number | (is_string & text.rlike(_DECIMAL_TEXT)), F.trim(text).try_cast(dtype))
+    if isinstance(dtype, T.StringType):
+        return F.when(is_string, text)
+    raise TypeError(f"unsupported column type {dtype}")
+
+
+def value_fault(value: Column, raw_type: Column, text: Column, dtype: T.DataType, name: str) -> Column:
+    """Null when the field is acceptable, else a short reason; ``value`` is its ``cast_value``, as a column."""
+    if isinstance(dtype, T.StringType):
+        return F.when(~raw_type.isin("VOID", "STRING"), F.lit(f"{name}: not a string"))
+    kind = "number" if isinstance(dtype, (T.DoubleType, T.FloatType)) else dtype.simpleString()
+    return F.when(value.isNull() & ~_is_absent(raw_type, text), F.lit(f"{name}: not a {kind}"))
 
 
 def first_fault(faults: list[Column]) -> Column:

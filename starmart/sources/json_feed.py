@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import cut_to_bytes, over_width
-from starmart.functions.values import cast_value, field_text, field_type, first_fault
+from starmart.functions.values import cast_value, field_text, field_type, first_fault, value_fault
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 # Characters trimmed around a record before it is parsed.
@@ -144,8 +144,8 @@ def _fail_on_fault(df: DataFrame, fault: str = "_fault", where: str = "_path") -
 def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str], text: str = "line") -> DataFrame:
     """Parsed records with all of ``lines``' columns, ``spec``'s typed columns and ``_fault``.
 
-    Three projections: parse each record once; look up each field's variant type and
-    text once; then type the fields and find the first fault from those columns.
+    Four projections: parse each record once; look up each field's variant type and
+    text once; type the fields; then find the first fault from those columns.
     """
     v, parse_fault = parse_record(F.col(text))
     keep = list(lines.columns)
@@ -156,12 +156,11 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str], text: s
         *[field_type(F.col("_v"), p).alias(f"_k{i}") for i, p in enumerate(paths)],
         *[field_text(F.col("_v"), p).alias(f"_s{i}") for i, p in enumerate(paths)],
     )
-    values, faults = [], []
-    for i, c in enumerate(spec.columns):
-        fv = cast_value(F.col(f"_k{i}"), F.col(f"_s{i}"), c.dtype, c.name)
-        values.append(fv.value.alias(c.name))
-        faults.append(fv.fault)
-    return looked_up.select(*keep, *values, F.coalesce(F.col("_pfault"), first_fault(faults)).alias("_fault"))
+    kinds, texts = [F.col(f"_k{i}") for i in range(len(paths))], [F.col(f"_s{i}") for i in range(len(paths))]
+    values = [cast_value(k, s, c.dtype).alias(c.name) for k, s, c in zip(kinds, texts, spec.columns)]
+    typed = looked_up.select(*keep, "_pfault", *kinds, *texts, *values)
+    faults = [value_fault(F.col(c.name), k, s, c.dtype, c.name) for k, s, c in zip(kinds, texts, spec.columns)]
+    return typed.select(*keep, *spec.names, F.coalesce(F.col("_pfault"), first_fault(faults)).alias("_fault"))
 
 
 def load_json_mapped(
