@@ -75,13 +75,23 @@ def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     )
 
 
+# Names of files that Spark's text reader unpacks.
+PACKED = "(?i)[.](gz|bz2|deflate|snappy|lz4|zst)$"
+
+
 def read_whole_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """(path, text) for every file below ``prefix``; for feeds of one object per file."""
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(prefix, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
+    """(path, text) for every file below ``prefix``; for feeds of one object per file.
+
+    The binary reader opens a small file several times faster than the text reader, which
+    is used only for packed files.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    path, packed = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").rlike(PACKED)
+    files = reader.format("binaryFile").load(prefix)
+    plain = files.where(~packed).select(path, F.col("content").cast("string").alias("text"))
+    if files.where(packed).select("length").isEmpty():
+        return plain
+    return plain.unionByName(reader.text(prefix, wholetext=True).where(packed).select(path, F.col("value").alias("text")))
 
 
 def is_blank(text: Column) -> Column:
@@ -192,11 +202,12 @@ def load_json_auto(
     """Staged rows from JSON files below ``prefix``, keys bound to column names.
 
     With ``one_object_per_file`` each file holds one object, possibly over several lines;
-    otherwise each non-blank line is one object.
+    otherwise each non-blank line is one object. Many small files are read by many tasks, so
+    their rows are gathered into partitions of useful size.
     """
     if not one_object_per_file:
         return load_json_mapped(spark, prefix, auto_paths(spec), spec, truncate)
     files = read_whole_files(spark, prefix).withColumnRenamed("path", "_path")
     parsed = parse_lines(files, spec, auto_paths(spec), text="text")
     checked = _fail_on_fault(parsed).select(*spec.names)
-    return fit_widths(checked, spec, truncate)
+    return fit_widths(checked, spec, truncate).hint("rebalance")

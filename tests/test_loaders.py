@@ -3,6 +3,8 @@
 All records here are made up for the tests, including the deliberately broken ones.
 """
 
+import gzip
+import json
 import os
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from starmart.schemas import STAGING_EVENTS
-from starmart.sources.json_feed import LoadError, auto_paths, load_json_auto, load_json_mapped
+from starmart.sources.json_feed import LoadError, auto_paths, load_json_auto, load_json_mapped, parse_lines
 from starmart.sources.quarantine import good_log_lines, good_song_files, rejected_lines
 
 PATHS = auto_paths(STAGING_EVENTS)
@@ -91,3 +93,20 @@ def test_quarantine_sets_bad_lines_aside(spark):
                    ("inbox/song_data/A/B/C/T2.json", None)]
     songs = [(r.path, r.song_id, r.year) for r in good_song_files(lines).collect()]
     assert songs == [("inbox/song_data/A/B/C/T1.json", "SO9", 1990)]
+
+
+def test_many_small_files_give_few_partitions_and_packed_ones_are_read(spark, scratch):
+    os.makedirs(os.path.join(scratch, "songs"))
+    for n in range(300):  # made-up songs
+        opened = gzip.open if n % 100 == 0 else open
+        with opened(os.path.join(scratch, "songs", f"{n}.json" + ".gz" * (n % 100 == 0)), "wt", encoding="utf-8") as fh:
+            fh.write(json.dumps({"title": f"Söng {n}", "year": n}, ensure_ascii=False))
+    load_json_auto(spark, os.path.join(scratch, "songs")).write.parquet(os.path.join(scratch, "out"))
+    assert {(r.title, r.year) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()} == {(f"Söng {n}", n) for n in range(300)}
+    assert len([f for f in os.listdir(os.path.join(scratch, "out")) if f.endswith(".parquet")]) == 1
+
+
+def test_each_whole_number_is_matched_with_a_pattern_once(spark):
+    lines = spark.createDataFrame([("{}",)], "line string")
+    plan = parse_lines(lines, STAGING_EVENTS, PATHS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") <= sum(c.dtype.typeName() in ("integer", "long") for c in STAGING_EVENTS.columns)
