@@ -7,6 +7,8 @@ so the join's input no longer grows with play counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,22 +101,19 @@ def fact_orphan_keys(
 ) -> DataFrame:
     """(dimension, key_value, n_facts) for non-null fact keys missing from their dimension.
 
-    Facts are counted per key before the anti join, so each join side holds at most one
-    row per key value.
+    The facts are read once: each gives its keys as one row per dimension, which are counted
+    before the anti join, so that join has at most one fact row per key value.
     """
-
-    def orphans(dimension: str, key: str, dim: DataFrame, kind: str = "plain") -> DataFrame:
-        per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_facts"))
-        known = dim.select(key).where(F.col(key).isNotNull()).distinct()
-        missing = per_key.join(known, key, "left_anti")
-        return missing.select(F.lit(dimension).alias("dimension"), key_text(F.col(key), kind).alias("key_value"), "n_facts")
-
-    return (
-        orphans("dim_users", "user_id", users)
-        .unionByName(orphans("dim_songs", "song_id", songs))
-        .unionByName(orphans("dim_artists", "artist_id", artists))
-        .unionByName(orphans("dim_time", "start_time", time_dim, "timestamp"))
-    )
+    dimensions = [
+        ("dim_users", "user_id", users, "plain"), ("dim_songs", "song_id", songs, "plain"),
+        ("dim_artists", "artist_id", artists, "plain"), ("dim_time", "start_time", time_dim, "timestamp"),
+    ]
+    keys = fact.select(F.posexplode(F.array(*[key_text(F.col(key), kind) for _, key, _, kind in dimensions])).alias("place", "key_value"))
+    per_key = keys.where(F.col("key_value").isNotNull()).groupBy("place", "key_value").agg(F.count(F.lit(1)).alias("n_facts"))
+    known = [dim.select(F.lit(i).alias("place"), key_text(F.col(key), kind).alias("key_value")) for i, (_, key, dim, kind) in enumerate(dimensions)]
+    missing = per_key.join(reduce(DataFrame.unionByName, known), ["place", "key_value"], "left_anti")
+    names = F.array(*[F.lit(name) for name, *_ in dimensions])
+    return missing.select(F.get(names, F.col("place")).alias("dimension"), "key_value", "n_facts")
 
 
 def duplicate_log_records(raw_log: DataFrame) -> DataFrame:

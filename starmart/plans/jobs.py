@@ -224,7 +224,7 @@ def near_miss_matches(spark: SparkSession, root: str) -> DataFrame:
 def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     ev, sg = staged_events(spark, root), staged_songs(spark, root)
     return quality.fact_orphan_keys(
-        star.fact_songplay(ev, sg), star.dim_users(ev), star.dim_songs(sg), star.dim_artists(sg), star.dim_time(ev)
+        star.fact_rows(ev, sg), star.dim_users(ev), star.dim_songs(sg), star.dim_artists(sg), star.dim_time(ev)
     )
 
 

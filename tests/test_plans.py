@@ -50,6 +50,23 @@ def test_salted_joins_read_their_large_side_once(spark):
     assert sum("LogicalRDD" in line and "songplay_id" in line for line in plan(jobs.star_join_wide)) == 1
 
 
+def test_orphan_keys_come_from_one_pass_over_the_facts(spark, scratch):
+    from starmart.operators import quality
+
+    rows = [(1, "S1", "A1", "2024-01-01 00:00:01"), (1, "S2", None, "2024-01-01 00:00:02"), (2, "S2", "A2", None), (None, "S1", "A1", "2024-01-01 00:00:02")]
+    path = f"{scratch}/facts"
+    spark.createDataFrame(rows, "user_id int, song_id string, artist_id string, time string").selectExpr(
+        "user_id", "song_id", "artist_id", "cast(time as timestamp_ntz) as start_time"
+    ).write.parquet(path)
+    users, songs = spark.createDataFrame([(1,), (1,)], "user_id int"), spark.createDataFrame([("S1",), (None,)], "song_id string")
+    artists, times = spark.createDataFrame([("S2",)], "artist_id string"), spark.sql("SELECT timestamp_ntz'2024-01-01 00:00:01' AS start_time")
+    found = quality.fact_orphan_keys(spark.read.parquet(path), users, songs, artists, times)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(map(tuple, found.collect())) == [
+        ("dim_artists", "A1", 2), ("dim_artists", "A2", 1), ("dim_songs", "S2", 2), ("dim_time", "2024-01-01 00:00:02", 2), ("dim_users", "2", 1),
+    ]
+
+
 def test_fact_ids_do_not_depend_on_the_order_of_arrival(spark):
     from starmart.operators import star
 
