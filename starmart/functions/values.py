@@ -29,23 +29,11 @@ def _is_absent(raw_type: Column, text: Column) -> Column:
     return raw_type.isNull() | (raw_type == F.lit("VOID")) | blank
 
 
-def field_type(variant: Column, path: str) -> Column:
-    """Variant type of the value at ``path`` ('STRING', 'BIGINT', 'VOID' for JSON null, ...);
-    null when the key is missing."""
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-
-
-def field_text(variant: Column, path: str) -> Column:
-    """The value at ``path`` as text (numbers in their JSON spelling)."""
-    return F.try_variant_get(variant, path, "string")
-
-
 def cast_value(raw_type: Column, text: Column, dtype: T.DataType) -> Column:
     """A field typed by its variant type and text under the rules above; null where it is
     absent, null or faulty.
 
-    Pass ``raw_type`` and ``text`` as columns computed once per field (``field_type`` /
-    ``field_text``). Patterns are matched on quoted numbers only: they cost much more than
+    Pass ``raw_type`` and ``text`` as columns computed once per field. Patterns are matched on quoted numbers only: they cost much more than
     all the rest, and JSON numbers need none.
     """
     is_string = raw_type == F.lit("STRING")

@@ -17,13 +17,14 @@ All of this runs as column expressions on the executors; no record passes throug
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import cut_to_bytes, over_width
-from starmart.functions.values import cast_value, field_text, field_type, first_fault, value_fault
+from starmart.functions.values import cast_value, first_fault, value_fault
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 # Characters trimmed around a record before it is parsed.
@@ -151,20 +152,38 @@ def _fail_on_fault(df: DataFrame, fault: str = "_fault", where: str = "_path") -
     return select_rows(df, ok)
 
 
+# Paths that name a key of the record itself.
+TOP_KEY = re.compile(r"[$](?:[.]([A-Za-z_][A-Za-z0-9_]*)|\['([A-Za-z_][A-Za-z0-9_]*)'\])")
+
+
+def _fields(record: Column, paths: Sequence[str], kind: str) -> tuple[Column, list[str]]:
+    """The values at ``paths`` as a struct of ``kind`` ("variant" or "string"), and its field names.
+
+    Different keys of the record itself are looked up in one pass over it.
+    """
+    keys = [m[1] or m[2] for m in map(TOP_KEY.fullmatch, paths) if m]
+    if len({k.lower() for k in keys}) == len(paths):
+        return F.try_variant_get(record, "$", f"struct<{', '.join(f'`{k}`: {kind}' for k in keys)}>"), keys
+    names = [f"f{i}" for i in range(len(paths))]
+    return F.struct(*(F.try_variant_get(record, p, kind).alias(n) for p, n in zip(paths, names))), names
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str], text: str = "line") -> DataFrame:
     """Parsed records with all of ``lines``' columns, ``spec``'s typed columns and ``_fault``.
 
-    Four projections: parse each record once; look up each field's variant type and
-    text once; type the fields; then find the first fault from those columns.
+    Five projections: parse each record once; look up all fields at once, as variants and as
+    text; get their variant types; type the fields; then find the first fault from those columns.
     """
     v, parse_fault = parse_record(F.col(text))
     keep = list(lines.columns)
     parsed = lines.select(*keep, v.alias("_v"), parse_fault.alias("_pfault"))
-    looked_up = parsed.select(
+    cells, names = _fields(F.col("_v"), paths, "variant")
+    found = parsed.select(*keep, "_pfault", cells.alias("_cells"), _fields(F.col("_v"), paths, "string")[0].alias("_texts"))
+    looked_up = found.select(
         *keep,
         "_pfault",
-        *[field_type(F.col("_v"), p).alias(f"_k{i}") for i, p in enumerate(paths)],
-        *[field_text(F.col("_v"), p).alias(f"_s{i}") for i, p in enumerate(paths)],
+        *[F.schema_of_variant(F.col("_cells")[k]).alias(f"_k{i}") for i, k in enumerate(names)],
+        *[F.col("_texts")[k].alias(f"_s{i}") for i, k in enumerate(names)],
     )
     kinds, texts = [F.col(f"_k{i}") for i in range(len(paths))], [F.col(f"_s{i}") for i in range(len(paths))]
     values = [cast_value(k, s, c.dtype).alias(c.name) for k, s, c in zip(kinds, texts, spec.columns)]

@@ -110,3 +110,13 @@ def test_each_whole_number_is_matched_with_a_pattern_once(spark):
     lines = spark.createDataFrame([("{}",)], "line string")
     plan = parse_lines(lines, STAGING_EVENTS, PATHS)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract(") <= sum(c.dtype.typeName() in ("integer", "long") for c in STAGING_EVENTS.columns)
+
+
+def test_all_fields_of_a_record_are_looked_up_together(spark):
+    lines = spark.createDataFrame([("f", '{"artist":"A","ts":"7","x":{"y":5}}')], "path string, line string")
+    plan = parse_lines(lines, STAGING_EVENTS, PATHS)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("variant_get(") == 2  # as variants and as text, not once for each field
+    deep = ["$.x.y" if p == "$['userId']" else p for p in PATHS]
+    for paths, user in ((PATHS, None), (deep, 5)):
+        row = parse_lines(lines, STAGING_EVENTS, paths).collect()[0]
+        assert (row.artist, row.ts, row.userId, row._fault) == ("A", 7, user, None)
