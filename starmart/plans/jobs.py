@@ -7,6 +7,8 @@ over the loaded star schema, while reading only the Parquet columns it needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import approx, insights, joins, keys, misspelt, quality, reports, star
@@ -44,10 +46,13 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kept_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The facts written to the work folder, for joins that read them more than once:
-    to find the hot keys, and to join."""
-    work_root(spark)
-    return _fact(spark, root).checkpoint()
+    """The facts written to the work folder, for queries that read them more than once.
+
+    They are stored as compressed columns, so that a step reads only those it needs.
+    """
+    path, fact = f"{work_root(spark)}/facts-{uuid.uuid4().hex}", _fact(spark, root)
+    fact.write.parquet(path, compression="zstd")
+    return spark.read.schema(fact.schema).parquet(path)
 
 
 # ---- the five builds -----------------------------------------------------------------------

@@ -47,7 +47,8 @@ def test_salted_joins_read_their_large_side_once(spark):
     for job in (jobs.fact_songplay, jobs.top_songs):
         assert sum("Relation" in line and "userAgent" in line for line in plan(job)) == 1
     # the facts of a star join are kept in the work folder first, and scanned from there
-    assert sum("LogicalRDD" in line and "songplay_id" in line for line in plan(jobs.star_join_wide)) == 1
+    for job in (jobs.star_join_wide, jobs.fact_with_artists, jobs.fact_with_songs):
+        assert sum("Relation" in line and "songplay_id" in line for line in plan(job)) == 1
 
 
 def test_orphan_keys_come_from_one_pass_over_the_facts(spark, scratch):
