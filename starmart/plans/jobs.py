@@ -344,7 +344,7 @@ def artist_location_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_with_user_versions(spark: SparkSession, root: str) -> DataFrame:
-    return insights.with_user_versions(_fact(spark, root), dim_users_history(spark, root))
+    return insights.with_user_versions(_kept_fact(spark, root), dim_users_history(spark, root))
 
 
 def skipped_songs_top(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,13 @@ def test_salted_joins_read_their_large_side_once(spark):
         assert sum("Relation" in line and "songplay_id" in line for line in plan(job)) == 1
 
 
+def test_facts_read_more_than_once_are_kept_first(spark):
+    for job in (jobs.fact_with_user_versions,):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("Relation" in line and "songplay_id" in line for line in plan)
+        assert not any("Relation" in line and "title" in line for line in plan)  # no match with the catalog
+
+
 def test_orphan_keys_come_from_one_pass_over_the_facts(spark, scratch):
     from starmart.operators import quality
 
