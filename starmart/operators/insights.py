@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,14 +107,25 @@ def unusual_listeners(fact: DataFrame, times: float = 5) -> DataFrame:
     return typical.where(high).select("date", "level", "user_id", "plays", "median_plays", "spread")
 
 
-def played_together(fact: DataFrame, n: int = 10) -> DataFrame:
-    """For each song the ``n`` songs that share most sessions with it."""
+def played_together(fact: DataFrame, n: int = 10, pairs_per_task: int = 1_000_000) -> DataFrame:
+    """For each song the ``n`` songs that share most sessions with it.
+
+    Pairs of songs are many more than the facts they come from. So they are counted first, and
+    spread over as many tasks as keep about ``pairs_per_task`` of them in each.
+    """
     session = ["user_id", "session_id"]
     songs = fact.select(*session, "song_id").dropna().distinct()
-    pairs = songs.join(songs.withColumnRenamed("song_id", "other_song_id"), session).where("song_id <> other_song_id")
-    counts = pairs.groupBy("song_id", "other_song_id").agg(F.count(F.lit(1)).alias("sessions"))
+    size = F.count(F.lit(1))
+    found = songs.groupBy(*session).agg((size * (size - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(1, math.ceil(found / pairs_per_task))
+    pairs = songs.join(songs.withColumnRenamed("song_id", "other_song_id"), session).where("song_id < other_song_id")
+    counts = pairs.select("song_id", "other_song_id").repartition(tasks, "song_id", "other_song_id")
+    counts = counts.groupBy("song_id", "other_song_id").agg(size.alias("sessions"))
+    one = F.struct("song_id", "other_song_id", "sessions")
+    other = F.struct(F.col("other_song_id").alias("song_id"), F.col("song_id").alias("other_song_id"), "sessions")
+    both = counts.select(F.inline(F.array(one, other))).repartition(tasks, "song_id")
     rank = F.row_number().over(Window.partitionBy("song_id").orderBy(F.desc("sessions"), "other_song_id")).cast("int")
-    return counts.withColumn("rank", rank).where(F.col("rank") <= n).select("song_id", "rank", "other_song_id", "sessions")
+    return both.withColumn("rank", rank).where(F.col("rank") <= n).select("song_id", "rank", "other_song_id", "sessions")
 
 
 def ambiguous_matches(events: DataFrame, songs: DataFrame) -> DataFrame:

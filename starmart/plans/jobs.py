@@ -332,7 +332,7 @@ def dim_users_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
-    return insights.played_together(_fact(spark, root))
+    return insights.played_together(_kept_fact(spark, root))
 
 
 def ambiguous_song_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -52,12 +52,24 @@ def test_salted_joins_read_their_large_side_once(spark):
 
 
 def test_facts_read_more_than_once_are_kept_first(spark):
-    for job in (jobs.fact_with_user_versions,):
+    for job in (jobs.fact_with_user_versions, jobs.songs_played_together):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
         assert any("Relation" in line and "songplay_id" in line for line in plan)
         assert not any("Relation" in line and "title" in line for line in plan)  # no match with the catalog
 
 
+def test_song_pairs_are_spread_by_their_number(spark):
+    from starmart.operators import insights
+
+    rows = [(user, 1, f"S{song}") for user in range(4) for song in range(user + 2)]
+    facts = spark.createDataFrame(rows, "user_id int, session_id int, song_id string")
+    found = insights.played_together(facts, n=2, pairs_per_task=5)  # 1 + 3 + 6 + 10 pairs
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(", 4") >= 2
+    assert sorted(map(tuple, found.where("song_id in ('S0', 'S4')").collect())) == [
+        ("S0", 1, "S1", 4), ("S0", 2, "S2", 3), ("S4", 1, "S0", 1), ("S4", 2, "S1", 1),
+    ]
+
+
 def test_orphan_keys_come_from_one_pass_over_the_facts(spark, scratch):
     from starmart.operators import quality
 
